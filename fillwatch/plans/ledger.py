@@ -25,11 +25,17 @@ from fillwatch.sources import files
 
 
 def numbering_order(extra_first: list | None = None) -> list:
+    """Check, order_id, trade_id (NULL first); remaining columns only break ties."""
     return [
         *(extra_first or []),
         check_rank(F.col("incident_type")).asc(),
         F.col("order_id").asc_nulls_first(),
         F.col("trade_id").asc_nulls_first(),
+        F.col("violation_details").asc_nulls_first(),
+        F.col("account_id").asc_nulls_first(),
+        F.col("symbol").asc_nulls_first(),
+        F.col("incident_type").asc_nulls_first(),
+        F.col("severity").asc_nulls_first(),
     ]
 
 

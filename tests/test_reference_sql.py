@@ -12,10 +12,6 @@ from fillwatch.reference_sql import reference_sql_files
 
 JOB_NAMES = {"load_parent_orders": "load_parent_orders_job", "load_fills": "load_fills_job"}
 
-# Jobs whose IDs may be assigned in any order among rows that tie on the
-# numbering key; they are checked without the ID here and for ID order in
-# the ledger tests.
-NUMBERED = {"ledger_entries", "surveillance_run", "append_to_ledger", "surveillance_backfill", "feed_to_ledger_run"}
 
 SQL = reference_sql_files()
 
@@ -31,8 +27,4 @@ def test_job_matches_reference_sql(spark, name, scale):
     df = job(name)(spark, tables_dir)
     expected_sql = SQL[name]
     con = duck(tables_dir)
-    if name in NUMBERED:
-        columns = [c for c in df.columns if c != "violation_id"]
-        df = df.select(*columns)
-        expected_sql = f"SELECT {', '.join(columns)} FROM ({expected_sql})"
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, expected_sql), f"{name} at {scale}")
