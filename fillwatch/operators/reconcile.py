@@ -270,3 +270,107 @@ def reconciliation_breaks_by_day(orders: DataFrame, fills: DataFrame) -> DataFra
         F.count(F.when(s == DROPPED_FILL, 1)).alias("dropped_count"),
         F.count(F.when(s == QUANTITY_MISMATCH, 1)).alias("mismatch_count"),
     )
+
+
+def reconciliation_sessions(orders: DataFrame, fills: DataFrame, gap_micros: int) -> DataFrame:
+    """Batch form of session reconciliation: one row per quiet-gap session of an order_id.
+
+    An order_id's events are its distinct order rows (at order_timestamp) and
+    distinct fill rows (at execution_timestamp); events more than the gap
+    apart start a new session.  Sessions are cut with a running count over
+    each order_id's events, so only one order's events share a window group.
+    """
+    from pyspark.sql import Window
+
+    from fillwatch.schemas import FILL_COLUMNS, ORDER_COLUMNS
+
+    order_events = orders.select(*ORDER_COLUMNS).distinct().select(
+        "order_id",
+        F.col("order_timestamp").alias("t"),
+        F.lit("order").alias("kind"),
+        F.col("order_quantity").alias("ordered"),
+        F.lit(None).cast("bigint").alias("executed"),
+    )
+    fill_events = fills.select(*FILL_COLUMNS).distinct().select(
+        "order_id",
+        F.col("execution_timestamp").alias("t"),
+        F.lit("fill").alias("kind"),
+        F.lit(None).cast("bigint").alias("ordered"),
+        F.col("executed_quantity").alias("executed"),
+    )
+    events = order_events.unionByName(fill_events).where(F.col("order_id").isNotNull() & F.col("t").isNotNull())
+    by_time = Window.partitionBy("order_id").orderBy("t")
+    previous = F.lag(F.unix_micros("t")).over(by_time)
+    starts = events.withColumn(
+        "_new", F.when(previous.isNull() | (F.unix_micros("t") - previous > F.lit(gap_micros)), 1).otherwise(0)
+    )
+    numbered = starts.withColumn(
+        "_session", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    grouped = numbered.groupBy("order_id", "_session").agg(
+        F.min("t").alias("session_start"),
+        F.max("t").alias("session_end"),
+        F.count(F.when(F.col("kind") == "order", 1)).alias("order_rows"),
+        F.count(F.when(F.col("kind") == "fill", 1)).alias("fill_rows"),
+        F.min("ordered").alias("_low"),
+        F.max("ordered").alias("_high"),
+        F.count("executed").alias("_executed_count"),
+        F.sum("executed").alias("_executed_sum"),
+    )
+    low, high = F.col("_low"), F.col("_high")
+    ordered = F.when(low == high, low)
+    status = (
+        F.when(F.col("order_rows") == 0, F.lit("ORPHAN_FILLS"))
+        .when(low < high, F.lit("AMBIGUOUS_ORDER"))
+        .when(F.col("_executed_count") == 0, F.lit("DROPPED_FILL"))
+        .when(ordered.isNull() | (F.coalesce(F.col("_executed_sum"), F.lit(0)) != ordered), F.lit("QUANTITY_MISMATCH"))
+        .otherwise(F.lit("RECONCILED"))
+    )
+    return grouped.select(
+        "order_id",
+        "session_start",
+        "session_end",
+        "order_rows",
+        "fill_rows",
+        ordered.alias("ordered_quantity"),
+        F.coalesce(F.col("_executed_sum"), F.lit(0)).cast("bigint").alias("executed_quantity"),
+        status.alias("status"),
+    )
+
+
+def dropped_fill_alerts(orders: DataFrame, first_fills: DataFrame, grace_micros: int) -> DataFrame:
+    """Orders without a non-zero fill within ``grace`` of placement.
+
+    ``first_fills`` holds per order_id the earliest execution time of its
+    fills with a non-NULL, non-zero quantity and a time.  LATE_FILL when such
+    a fill came after the grace period, NO_FILL when none came at all.
+    """
+    keys = (
+        orders.select("order_id", "account_id", "symbol", "order_quantity", "order_timestamp")
+        .where(F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull())
+        .distinct()
+    )
+    joined = keys.join(first_fills, "order_id", "left")
+    deadline = F.unix_micros("order_timestamp") + F.lit(grace_micros)
+    first = F.col("first_fill_time")
+    return joined.where(first.isNull() | (F.unix_micros(first) > deadline)).select(
+        "order_id",
+        "account_id",
+        "symbol",
+        "order_quantity",
+        "order_timestamp",
+        "first_fill_time",
+        F.when(first.isNull(), F.lit("NO_FILL")).otherwise(F.lit("LATE_FILL")).alias("status"),
+    )
+
+
+def first_qualifying_fills(fills: DataFrame) -> DataFrame:
+    """Per order_id, the earliest time of a fill with a non-zero quantity."""
+    q = F.col("executed_quantity")
+    return (
+        fills.where(
+            F.col("order_id").isNotNull() & q.isNotNull() & (q != 0) & F.col("execution_timestamp").isNotNull()
+        )
+        .groupBy("order_id")
+        .agg(F.min("execution_timestamp").alias("first_fill_time"))
+    )
