@@ -443,3 +443,32 @@ def feed_to_ledger_run(spark: SparkSession, tables_dir: str, run_id=None, detect
     return runs.feed_to_ledger_run(
         store, fill_store, orders, load_raw_feed(spark, tables_dir), f"{root}/quarantine", run_id, detected_at
     )
+
+
+# -- models ------------------------------------------------------------------------
+
+
+def fill_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusual price, size and timing of every fill, scored without labels."""
+    from fillwatch.operators import models
+
+    return models.fill_anomaly_scores(*_inputs(spark, tables_dir))
+
+
+def dropped_fill_risk_model(spark: SparkSession, tables_dir: str, split_date=None) -> DataFrame:
+    """Train on earlier dates, score later orders for dropped-fill risk (with the hold-out AUC)."""
+    from fillwatch.operators import models
+
+    scored, auc = models.dropped_fill_risk_model(*_inputs(spark, tables_dir), split_date=split_date)
+    return scored.withColumn("holdout_auc", F.lit(float(auc)))
+
+
+def account_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Accounts clustered by order, fill, reconciliation and incident profiles."""
+    from fillwatch.operators import models
+
+    orders, fills = _inputs(spark, tables_dir)
+    profiles = models.account_profiles(
+        orders, fills, load_audit_ledger(spark, tables_dir), cycle.surveillance_incidents(orders, fills)
+    )
+    return models.account_behavior_clusters(profiles, k)
