@@ -59,18 +59,15 @@ def max_violation_id(ledger: DataFrame) -> int:
 class LedgerStore:
     """An append-only ledger kept as a versioned table partitioned by run."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/ledger", LEDGER_SCHEMA, "run_id")
+        self.table = VersionedTable(spark, f"{self.root}/ledger", LEDGER_SCHEMA, "run_id", base)
 
     @classmethod
     def seeded(cls, spark: SparkSession, root: str, ledger: DataFrame) -> "LedgerStore":
-        """A store whose first version holds ``ledger`` (an existing audit ledger)."""
-        store = cls(spark, root)
-        if store.table.current_path() is None:
-            store.table.replace(ledger.select(*LEDGER_COLUMNS))
-        return store
+        """A store that starts from an existing audit ledger, read in place (never copied)."""
+        return cls(spark, root, base=ledger.select(*LEDGER_COLUMNS))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -29,17 +29,15 @@ FILL_STORE_SCHEMA = T.StructType(list(FILL_SCHEMA.fields) + [T.StructField("batc
 class FillStore:
     """The fills store: an initial load plus atomically appended ingest batches."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/fills", FILL_STORE_SCHEMA, "batch_id")
+        self.table = VersionedTable(spark, f"{self.root}/fills", FILL_STORE_SCHEMA, "batch_id", base)
 
     @classmethod
     def seeded(cls, spark: SparkSession, root: str, fills: DataFrame) -> "FillStore":
-        store = cls(spark, root)
-        if store.table.current_path() is None:
-            store.table.replace(fills.select(*FILL_COLUMNS).withColumn("batch_id", F.lit("initial")))
-        return store
+        """A store that starts from an existing fills table, read in place (never copied)."""
+        return cls(spark, root, base=fills.select(*FILL_COLUMNS).withColumn("batch_id", F.lit("initial")))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*FILL_COLUMNS)

@@ -12,6 +12,11 @@ appears whole or not at all and a retried append of an existing partition adds
 nothing.  A replacement writes a complete new version and commits it with its
 marker, so a stop half-way leaves the previous version in force.  Leftovers of
 interrupted writes are never read.
+
+A table may sit on a read-only *base* (an existing table it starts from):
+appended partitions are read together with the base, so starting a store
+never copies the base; the first replacement writes a complete version and
+the base is no longer read.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from fillwatch.sources import files
 _VERSION = re.compile(r"^v=(\d{6})-[0-9a-f]{32}$")
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.\-]+$")
 COMMIT_MARKER = "_COMMITTED"
+COMPLETE = "complete"
+LAYERED = "layered"
 
 
 def check_partition_value(value: str) -> str:
@@ -39,11 +46,14 @@ def check_partition_value(value: str) -> str:
 class VersionedTable:
     """A Parquet table partitioned by one text column, versioned for atomic changes."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_column: str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, partition_column: str, base: DataFrame | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
+        self.base = None if base is None else base.select(*schema.fieldNames())
         if partition_column not in schema.fieldNames():
             raise ValueError(f"{partition_column} is not a column of the schema")
 
@@ -65,10 +75,15 @@ class VersionedTable:
         number = versions[-1][0] + 1 if versions else 1
         return f"{self.root}/v={number:06d}-{uuid.uuid4().hex}"
 
+    def _uses_base(self, path: str | None) -> bool:
+        if self.base is None:
+            return False
+        if path is None:
+            return True
+        return (files.read_text(self.spark, f"{path}/{COMMIT_MARKER}") or "").strip() != COMPLETE
+
     # -- reading ------------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The current version, or an empty frame with the schema."""
-        path = self.current_path()
+    def _read_version(self, path: str | None) -> DataFrame:
         if path is None or not any(n.startswith(f"{self.partition_column}=") for n in files.list_names(self.spark, path)):
             return self.spark.createDataFrame([], self.schema)
         data_columns = [f for f in self.schema.fields if f.name != self.partition_column]
@@ -76,11 +91,22 @@ class VersionedTable:
         df = self.spark.read.schema(read_schema).option("basePath", path).parquet(path)
         return df.select(*self.schema.fieldNames())
 
+    def read(self) -> DataFrame:
+        """The current version (over the base while no replacement was written)."""
+        path = self.current_path()
+        stored = self._read_version(path)
+        return self.base.unionByName(stored) if self._uses_base(path) else stored
+
     def has_partition(self, value: str) -> bool:
+        from pyspark.sql import functions as F
+
         path = self.current_path()
-        return path is not None and files.exists(
-            self.spark, f"{path}/{self.partition_column}={check_partition_value(value)}"
-        )
+        check_partition_value(value)
+        if path is not None and files.exists(self.spark, f"{path}/{self.partition_column}={value}"):
+            return True
+        if self._uses_base(path):
+            return bool(self.base.where(F.col(self.partition_column) == value).limit(1).count())
+        return False
 
     def read_partition(self, value: str) -> DataFrame:
         from pyspark.sql import functions as F
@@ -92,7 +118,7 @@ class VersionedTable:
         """Write ``df`` as a complete new version and commit it."""
         target = self._next_version_path()
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
-        files.write_text(self.spark, f"{target}/{COMMIT_MARKER}", "committed\n")
+        files.write_text(self.spark, f"{target}/{COMMIT_MARKER}", COMPLETE + "\n")
         return target
 
     def ensure_version(self) -> str:
@@ -100,7 +126,7 @@ class VersionedTable:
         if path is None:
             path = self._next_version_path()
             files.make_dirs(self.spark, path)
-            files.write_text(self.spark, f"{path}/{COMMIT_MARKER}", "committed\n")
+            files.write_text(self.spark, f"{path}/{COMMIT_MARKER}", (LAYERED if self.base is not None else COMPLETE) + "\n")
         return path
 
     def stage(self, df: DataFrame) -> str:
