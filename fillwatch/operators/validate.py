@@ -7,7 +7,7 @@ whether to stop.  Every check is one scan plus at most one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillwatch.schemas import FILL_COLUMNS, FILL_REQUIRED, ORDER_COLUMNS, ORDER_REQUIRED, SEVERITIES, SIDES
@@ -112,13 +112,35 @@ def validation_summary(orders: DataFrame, fills: DataFrame, ledger: DataFrame) -
     return result
 
 
+def row_findings(df: DataFrame, table: str, key: str, required: list[str]) -> DataFrame:
+    """Missing required values and invalid sides of every row, from one scan.
+
+    Each row yields an array of (check_name, detail) findings that is empty
+    for clean rows, so both row-level checks share one read of the table and
+    one de-duplicating aggregate.
+    """
+
+    def finding(check: str, detail: Column) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), detail.alias("detail"))
+
+    checks = [F.when(F.col(c).isNull(), finding("missing_required", F.lit(c))) for c in required]
+    checks.append(
+        F.when(F.col("side").isNotNull() & ~F.col("side").isin(*SIDES), finding("invalid_side", F.col("side")))
+    )
+    found = F.array_compact(F.array(*checks))
+    return (
+        df.select(F.col(key).alias("record_id"), found.alias("_found"))
+        .where(F.size("_found") > 0)
+        .select(F.lit(table).alias("table_name"), "record_id", F.explode("_found").alias("_f"))
+        .select("table_name", "record_id", "_f.check_name", "_f.detail")
+        .distinct()
+    )
+
+
 def validation_findings(orders: DataFrame, fills: DataFrame) -> DataFrame:
     """All row-level findings of the input checks, in one table for a run's records."""
-    missing = missing_required_values(orders, fills).select(
-        "table_name", "record_id", F.lit("missing_required").alias("check_name"), F.col("column_name").alias("detail")
-    )
-    sides = invalid_side_values(orders, fills).select(
-        "table_name", "record_id", F.lit("invalid_side").alias("check_name"), F.col("side").alias("detail")
+    rows = row_findings(orders, "parent_orders", "order_id", ORDER_REQUIRED).unionByName(
+        row_findings(fills, "fills", "trade_id", FILL_REQUIRED)
     )
     dup_orders = duplicate_keys(orders.select(*ORDER_COLUMNS), "order_id").select(
         F.lit("parent_orders").alias("table_name"),
@@ -138,4 +160,4 @@ def validation_findings(orders: DataFrame, fills: DataFrame) -> DataFrame:
         F.lit("orphan").alias("check_name"),
         F.col("order_id").alias("detail"),
     )
-    return missing.unionByName(sides).unionByName(dup_orders).unionByName(dup_fills).unionByName(orphans)
+    return rows.unionByName(dup_orders).unionByName(dup_fills).unionByName(orphans)

@@ -44,6 +44,18 @@ def test_validation_checks_find_planted_faults(spark):
     orphans = [r["trade_id"] for r in validate.orphan_fills(o, f).collect()]
     assert orphans == ["T2"]
 
+    # The combined findings table reads each input once but must say exactly what the separate checks say.
+    findings = {tuple(r) for r in validate.validation_findings(o, f).collect()}
+    expected = {(t, k, "missing_required", c) for t, k, c in missing}
+    expected |= {(t, k, "invalid_side", s) for t, k, s in sides}
+    expected |= {
+        ("parent_orders", "O3", "duplicate_key", "2 rows, 1 distinct"),
+        ("parent_orders", "O4", "duplicate_key", "2 rows, 2 distinct"),
+        ("fills", "T2", "duplicate_key", "2 rows, 1 distinct"),
+        ("fills", "T2", "orphan", "NOPE"),
+    }
+    assert findings == expected
+
 
 def test_feed_messages_are_typed_or_quarantined_with_reasons(spark):
     # Made-up gateway messages, several deliberately malformed.
