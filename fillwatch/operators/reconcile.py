@@ -277,8 +277,16 @@ def reconciliation_sessions(orders: DataFrame, fills: DataFrame, gap_micros: int
 
     An order_id's events are its distinct order rows (at order_timestamp) and
     distinct fill rows (at execution_timestamp); events more than the gap
-    apart start a new session.  Sessions are cut with a running count over
-    each order_id's events, so only one order's events share a window group.
+    apart start a new session.
+
+    Events are first summarised per order_id and gap-wide time bucket.  Two
+    events of one bucket are never more than the gap apart, so a session can
+    only start at the earliest event of a bucket, and it does exactly when the
+    previous occupied bucket of the order ended more than the gap earlier.
+    The summaries are partial aggregates combined before the shuffle, and the
+    running count that cuts sessions walks one row per occupied bucket, so an
+    order with millions of fills costs its time span over the gap, not its
+    event count, in any one task.
     """
     from pyspark.sql import Window
 
@@ -287,36 +295,49 @@ def reconciliation_sessions(orders: DataFrame, fills: DataFrame, gap_micros: int
     order_events = orders.select(*ORDER_COLUMNS).distinct().select(
         "order_id",
         F.col("order_timestamp").alias("t"),
-        F.lit("order").alias("kind"),
+        F.lit(1).alias("is_order"),
         F.col("order_quantity").alias("ordered"),
         F.lit(None).cast("bigint").alias("executed"),
     )
     fill_events = fills.select(*FILL_COLUMNS).distinct().select(
         "order_id",
         F.col("execution_timestamp").alias("t"),
-        F.lit("fill").alias("kind"),
+        F.lit(0).alias("is_order"),
         F.lit(None).cast("bigint").alias("ordered"),
         F.col("executed_quantity").alias("executed"),
     )
     events = order_events.unionByName(fill_events).where(F.col("order_id").isNotNull() & F.col("t").isNotNull())
-    by_time = Window.partitionBy("order_id").orderBy("t")
-    previous = F.lag(F.unix_micros("t")).over(by_time)
-    starts = events.withColumn(
-        "_new", F.when(previous.isNull() | (F.unix_micros("t") - previous > F.lit(gap_micros)), 1).otherwise(0)
-    )
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    grouped = numbered.groupBy("order_id", "_session").agg(
-        F.min("t").alias("session_start"),
-        F.max("t").alias("session_end"),
-        F.count(F.when(F.col("kind") == "order", 1)).alias("order_rows"),
-        F.count(F.when(F.col("kind") == "fill", 1)).alias("fill_rows"),
+    width = F.lit(max(int(gap_micros), 1))
+    micros = F.unix_micros("t")
+    buckets = events.groupBy("order_id", (micros - F.pmod(micros, width)).alias("_bucket")).agg(
+        F.min("t").alias("_first"),
+        F.max("t").alias("_last"),
+        F.sum("is_order").alias("_order_rows"),
+        F.sum(1 - F.col("is_order")).alias("_fill_rows"),
         F.min("ordered").alias("_low"),
         F.max("ordered").alias("_high"),
         F.count("executed").alias("_executed_count"),
         F.sum("executed").alias("_executed_sum"),
     )
+    by_bucket = Window.partitionBy("order_id").orderBy("_bucket")
+    previous_end = F.lag(F.unix_micros("_last")).over(by_bucket)
+    starts = buckets.withColumn(
+        "_new",
+        F.when(previous_end.isNull() | (F.unix_micros("_first") - previous_end > F.lit(int(gap_micros))), 1).otherwise(0),
+    )
+    numbered = starts.withColumn(
+        "_session", F.sum("_new").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    grouped = numbered.groupBy("order_id", "_session").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum("_order_rows").alias("order_rows"),
+        F.sum("_fill_rows").alias("fill_rows"),
+        F.min("_low").alias("_low"),
+        F.max("_high").alias("_high"),
+        F.sum("_executed_count").alias("_executed_count"),
+        F.sum("_executed_sum").alias("_executed_sum"),
+    )
     low, high = F.col("_low"), F.col("_high")
     ordered = F.when(low == high, low)
     status = (

@@ -140,6 +140,11 @@ def reconciliation_breaks_by_day(spark: SparkSession, tables_dir: str) -> DataFr
     return reconcile.reconciliation_breaks_by_day(*_inputs(spark, tables_dir))
 
 
+def reconciliation_sessions(spark: SparkSession, tables_dir: str, gap=dt.timedelta(hours=1)) -> DataFrame:
+    """Each order_id's events reconciled per session, split where they are more than ``gap`` apart."""
+    return reconcile.reconciliation_sessions(*_inputs(spark, tables_dir), duration_micros(gap))
+
+
 def reconciliation_state_merge(spark: SparkSession, tables_dir: str, cutoff="2026-03-20T00:00:00Z") -> DataFrame:
     """Build a stored state from fills before ``cutoff``, then merge the rest as one batch."""
     from fillwatch.functions.timeutil import timestamp_literal

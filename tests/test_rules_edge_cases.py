@@ -159,3 +159,91 @@ def test_invalid_parameters_are_rejected():
             from fillwatch.functions.timeutil import window_micros
 
             window_micros(bad)
+
+
+def brute_force_sessions(order_rows, fill_rows, gap_seconds):
+    """Sessions by sorting each order_id's events and cutting where times are more than the gap apart."""
+    events = {}
+    for o, _a, _s, _side, q, _p, t in set(order_rows):
+        if o is not None and t is not None:
+            events.setdefault(o, []).append((round(t * 1_000_000), True, q))
+    for _tr, o, _a, _s, _side, q, _p, t in set(fill_rows):
+        if o is not None and t is not None:
+            events.setdefault(o, []).append((round(t * 1_000_000), False, q))
+    found = set()
+    for order_id, rows in events.items():
+        rows.sort(key=lambda r: r[0])
+        sessions, current = [], [rows[0]]
+        for row in rows[1:]:
+            if row[0] - current[-1][0] > gap_seconds * 1_000_000:
+                sessions.append(current)
+                current = []
+            current.append(row)
+        sessions.append(current)
+        for s in sessions:
+            ordered = {q for _t, is_order, q in s if is_order and q is not None}
+            executed = [q for _t, is_order, q in s if not is_order and q is not None]
+            order_rows_n = sum(1 for r in s if r[1])
+            if order_rows_n == 0:
+                status = "ORPHAN_FILLS"
+            elif len(ordered) > 1:
+                status = "AMBIGUOUS_ORDER"
+            elif not executed:
+                status = "DROPPED_FILL"
+            elif len(ordered) == 0 or sum(executed) != next(iter(ordered)):
+                status = "QUANTITY_MISMATCH"
+            else:
+                status = "RECONCILED"
+            found.add((order_id, s[0][0], s[-1][0], order_rows_n, len(s) - order_rows_n, sum(executed), status))
+    return found
+
+
+def test_sessions_match_a_brute_force_split(spark):
+    import random
+
+    from builders import BASE
+
+    base_micros = round(BASE.timestamp() * 1_000_000)
+    gap = 3600.0
+    order_rows = [
+        ("EXACT", "A", "S", "BUY", 10, 1.0, 0),
+        ("PLUS", "A", "S", "BUY", 10, 1.0, 0),
+        ("TIES", "A", "S", "BUY", 10, 1.0, 0),
+        ("TIES", "A", "S", "BUY", 10, 1.0, 0),
+        ("AMBIG", "A", "S", "BUY", 10, 1.0, 0),
+        ("AMBIG", "A", "S", "BUY", 20, 1.0, 10),
+        ("OLD", "A", "S", "BUY", 5, 1.0, -base_micros / 1e6 - 7200),
+        ("NULLT", "A", "S", "BUY", 5, 1.0, None),
+        ("SPAN", "A", "S", "BUY", 3, 1.0, 0),
+    ]
+    fill_rows = [
+        ("T1", "EXACT", "A", "S", "BUY", 10, 1.0, gap),
+        ("T2", "PLUS", "A", "S", "BUY", 10, 1.0, gap + 0.000001),
+        ("T3", "TIES", "A", "S", "BUY", 4, 1.0, 5),
+        ("T4", "TIES", "A", "S", "BUY", 6, 1.0, 5),
+        ("T4", "TIES", "A", "S", "BUY", 6, 1.0, 5),
+        ("T5", "OLD", "A", "S", "BUY", 5, 1.0, -base_micros / 1e6 - 3600.5),
+        ("T6", "NOORDER", "A", "S", "BUY", 5, 1.0, 1),
+        ("T7", "NULLT", "A", "S", "BUY", 5, 1.0, None),
+        ("T8", "SPAN", "A", "S", "BUY", 1, 1.0, 3 * gap),
+        ("T9", "SPAN", "A", "S", "BUY", 1, 1.0, 3.5 * gap),
+        ("T10", "SPAN", "A", "S", "BUY", None, 1.0, 4.5 * gap),
+    ]
+    # A busy order: many fills, some bunched inside one gap-wide bucket, some spread over days.
+    rng = random.Random(11)
+    order_rows.append(("BUSY", "A", "S", "SELL", 500, 1.0, 0))
+    for i in range(400):
+        t = rng.choice([rng.uniform(0, 50), rng.uniform(0, 5 * 86_400), 2 * 86_400 + rng.uniform(0, 3 * gap)])
+        fill_rows.append((f"B{i}", "BUSY", "A", "S", "SELL", rng.randint(0, 3), 1.0, round(t, 6)))
+    o, f = orders(spark, order_rows), fills(spark, fill_rows)
+    got = {
+        (r["order_id"], *(round(v.timestamp() * 1_000_000) for v in (r["session_start"], r["session_end"])),
+         r["order_rows"], r["fill_rows"], r["executed_quantity"], r["status"])
+        for r in reconcile.reconciliation_sessions(o, f.repartition(5), int(gap * 1_000_000)).collect()
+    }
+    expected = brute_force_sessions(order_rows, fill_rows, gap)
+    expected = {(k, s + base_micros, e + base_micros, *rest) for k, s, e, *rest in expected}
+    assert got == expected
+    statuses = {(k, status) for k, _s, _e, _o, _f, _x, status in got}
+    assert ("EXACT", "RECONCILED") in statuses and ("PLUS", "DROPPED_FILL") in statuses
+    assert ("AMBIG", "AMBIGUOUS_ORDER") in statuses and ("NOORDER", "ORPHAN_FILLS") in statuses
