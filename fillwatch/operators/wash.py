@@ -264,3 +264,62 @@ def wash_episodes(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
     return per_episode.join(pair_counts, "component").select(
         "account_id", "symbol", "episode_id", "trade_count", "pair_count", "first_time", "last_time"
     )
+
+
+LINKED_PAIR_COLUMNS = [
+    "group_id",
+    "symbol",
+    "buy_account_id",
+    "sell_account_id",
+    "buy_trade_id",
+    "sell_trade_id",
+    "buy_order_id",
+    "sell_order_id",
+    "buy_time",
+    "sell_time",
+    "duration_seconds",
+]
+
+
+def linked_account_wash_pairs(fills: DataFrame, groups: DataFrame, window_seconds: float = 10.0) -> DataFrame:
+    """BUY/SELL pairs of one symbol by two different accounts of one linked group.
+
+    The cross-account form of the wash check: accounts that ``groups``
+    (``account_id``, ``group_id``) puts together are treated as one owner, so
+    a buy by one and a sell by another within ``window_seconds`` (inclusive,
+    exact microseconds) is a pair.  Pairs inside one account are left to the
+    single-account check.  Both legs may carry the same trade_id: one trade
+    booked between two linked accounts is the plainest case.
+
+    Same plan shape as the single-account check, keyed by (group, symbol,
+    bucket): a busy group's work is bounded by one window of its activity.
+    The group table has one row per account, so its join is sized by the
+    planner and split by adaptive skew handling when one account is hot.
+    """
+    window_us = window_micros(window_seconds)
+    width = max(window_us, 1)
+    members = groups.select("account_id", "group_id").where(F.col("group_id").isNotNull()).distinct()
+    legs = _legs(fills, F.col("account_id"), F.col("symbol"), F.col("side")).join(members, "account_id")
+    bucket = F.floor(F.col("us") / F.lit(width)).cast("bigint")
+
+    def side(name: str, buckets: list[Column]) -> DataFrame:
+        prefix = name.lower()
+        return legs.where(F.col("side") == name).select(
+            "group_id",
+            "symbol",
+            F.explode(F.array(*buckets)).alias("bucket"),
+            F.col("account_id").alias(f"{prefix}_account_id"),
+            F.col("trade_id").alias(f"{prefix}_trade_id"),
+            F.col("order_id").alias(f"{prefix}_order_id"),
+            F.col("ts").alias(f"{prefix}_time"),
+            F.col("us").alias(f"{prefix}_us"),
+        )
+
+    buys = side("BUY", [bucket - 1, bucket, bucket + 1])
+    sells = side("SELL", [bucket])
+    gap = F.abs(F.col("buy_us") - F.col("sell_us"))
+    return (
+        buys.join(sells, ["group_id", "symbol", "bucket"], "inner")
+        .where((gap <= F.lit(window_us)) & (F.col("buy_account_id") != F.col("sell_account_id")))
+        .select(*LINKED_PAIR_COLUMNS[:-1], (gap / F.lit(1e6)).alias("duration_seconds"))
+    )

@@ -245,6 +245,12 @@ def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.linked_account_groups(*_inputs(spark, tables_dir))
 
 
+def linked_account_wash_pairs(spark: SparkSession, tables_dir: str, window_seconds: float = 10.0) -> DataFrame:
+    """Wash pairs across the accounts of each linked group (groups derived from orders and fills)."""
+    orders, fills = _inputs(spark, tables_dir)
+    return wash.linked_account_wash_pairs(fills, activity.linked_account_groups(orders, fills), window_seconds)
+
+
 def approx_accounts_per_symbol_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.approx_accounts_per_symbol_day(load_fills(spark, tables_dir))
 

@@ -12,6 +12,7 @@ CORE = [
     "surveillance_incidents",
     "reconciliation_status",
     "wash_trade_pairs",
+    "linked_account_wash_pairs",
     "off_market_incidents",
     "validation_summary",
     "daily_surveillance_run",
