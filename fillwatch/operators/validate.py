@@ -93,14 +93,21 @@ def validation_summary(orders: DataFrame, fills: DataFrame, ledger: DataFrame) -
             F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "violation_count"
         )
 
+    def row_check_counts(df: DataFrame, table: str, key: str, required: list[str]) -> DataFrame:
+        # Missing values and invalid sides from one scan and one de-duplication.
+        counts = row_findings(df, table, key, required).agg(
+            *[F.count(F.when(F.col("check_name") == c, 1)).alias(c) for c in ROW_CHECKS]
+        )
+        return counts.unpivot([], list(ROW_CHECKS), "check_name", "violation_count").select(
+            F.lit(table).alias("table_name"), "check_name", "violation_count"
+        )
+
     orders = orders.select(*ORDER_COLUMNS)
     fills = fills.select(*FILL_COLUMNS)
     parts = [
-        count_of(missing_values(orders, "parent_orders", "order_id", ORDER_REQUIRED), "parent_orders", "missing_required"),
-        count_of(invalid_domain_values(orders, "side", SIDES, "order_id", "parent_orders"), "parent_orders", "invalid_side"),
+        row_check_counts(orders, "parent_orders", "order_id", ORDER_REQUIRED),
         count_of(duplicate_keys(orders, "order_id"), "parent_orders", "duplicate_key"),
-        count_of(missing_values(fills, "fills", "trade_id", FILL_REQUIRED), "fills", "missing_required"),
-        count_of(invalid_domain_values(fills, "side", SIDES, "trade_id", "fills"), "fills", "invalid_side"),
+        row_check_counts(fills, "fills", "trade_id", FILL_REQUIRED),
         count_of(duplicate_keys(fills, "trade_id"), "fills", "duplicate_key"),
         count_of(orphan_fills(orders, fills), "fills", "orphan"),
         count_of(invalid_severity_values(ledger), "audit_ledger", "invalid_severity"),
@@ -112,6 +119,10 @@ def validation_summary(orders: DataFrame, fills: DataFrame, ledger: DataFrame) -
     return result
 
 
+# Checks that row_findings reports, each judged on one row alone.
+ROW_CHECKS = ("missing_required", "invalid_side")
+
+
 def row_findings(df: DataFrame, table: str, key: str, required: list[str]) -> DataFrame:
     """Missing required values and invalid sides of every row, from one scan.
 
