@@ -75,6 +75,10 @@ class LedgerStore:
     def has_run(self, run_id: str) -> bool:
         return self.table.has_partition(run_id)
 
+    def existing_runs(self, run_ids) -> set[str]:
+        """The run IDs among ``run_ids`` that the ledger already holds (one check for all)."""
+        return self.table.existing_partitions(run_ids)
+
     def read_run(self, run_id: str) -> DataFrame:
         return self.table.read_partition(run_id)
 

@@ -172,7 +172,8 @@ def surveillance_backfill(
     spark = store.spark
     first, last = date_of(first_date), date_of(last_date)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    pending = [d for d in days if not store.has_run(backfill_run_id(d))]
+    existing = store.existing_runs([backfill_run_id(d) for d in days])
+    pending = [d for d in days if backfill_run_id(d) not in existing]
     if not pending:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     when = utc_timestamp(detected_at) if detected_at is not None else dt.datetime.now(dt.timezone.utc)

@@ -108,6 +108,26 @@ class VersionedTable:
             return bool(self.base.where(F.col(self.partition_column) == value).limit(1).count())
         return False
 
+    def existing_partitions(self, values) -> set[str]:
+        """Which of ``values`` are present: one folder listing and at most one query of the base.
+
+        The query returns at most one row per value asked about.
+        """
+        from pyspark.sql import functions as F
+
+        wanted = [check_partition_value(v) for v in values]
+        path = self.current_path()
+        found = set()
+        if path is not None:
+            names = set(files.list_names(self.spark, path))
+            found = {v for v in wanted if f"{self.partition_column}={v}" in names}
+        rest = [v for v in wanted if v not in found]
+        if rest and self._uses_base(path):
+            column = F.col(self.partition_column)
+            rows = self.base.where(column.isin(*rest)).select(column).distinct().collect()
+            found |= {row[0] for row in rows}
+        return found
+
     def read_partition(self, value: str) -> DataFrame:
         from pyspark.sql import functions as F
 

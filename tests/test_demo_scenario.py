@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import builders
 from builders import demo_orders_and_fills
 from fillwatch.plans import ledger, runs
 from fillwatch.plans.cycle import surveillance_incidents
@@ -89,3 +90,19 @@ def test_bad_parameters_stop_the_run_before_any_write(spark):
         with pytest.raises(ValueError):
             runs.surveillance_run(store, o, f, "bad-01", WHEN, window, threshold)
     assert store.table.current_path() is None
+
+
+def test_existing_runs_are_found_in_the_base_and_in_appended_runs(spark):
+    base = builders.ledger(
+        spark,
+        [
+            (1, "WASH_TRADE_DETECTED", "CRITICAL", "A", "X", "O1", "T1", "made up", dt.datetime(2026, 8, 13, 21, 30), "sv-a"),
+            (2, "WASH_TRADE_DETECTED", "CRITICAL", "A", "X", "O1", "T2", "made up", dt.datetime(2026, 8, 13, 21, 30), "sv-b"),
+        ],
+    )
+    store = ledger.LedgerStore.seeded(spark, work_dir(spark, "seeded-ledger"), base)
+    orders, fills = demo_orders_and_fills(spark)
+    runs.surveillance_run(store, orders, fills, "sv-c", WHEN)
+    assert store.existing_runs(["sv-a", "sv-c", "sv-d"]) == {"sv-a", "sv-c"}
+    assert store.existing_runs([]) == set()
+    assert [store.has_run(r) for r in ("sv-a", "sv-b", "sv-c", "sv-d")] == [True, True, True, False]
