@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fillwatch.llm.texts import Lookup, documents
 
 UNDETERMINED = "und"
-SCHEMA = "doc_id long, lang_pred string, score double"
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -89,8 +89,8 @@ def fit_language_model(
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of every row of ``docs(doc_id, text)`` from its whole text.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: str = "doc_id") -> DataFrame:
+    """Predict the language of every row of ``docs`` from its whole ``text``: ``keep, lang_pred, score``.
 
     ``score`` is the probability of the predicted language among the learned
     ones.  A text that is null or has no letter is ``und`` with score 0, and
@@ -129,10 +129,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 predicted.append(model.languages[best])
                 scores.append(float(1 / np.exp(np.clip(total - total[best], -700, 0)).sum()))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "lang_pred": pa.array(predicted, pa.string()), "score": pa.array(scores, pa.float64()),
+                keep: batch.column(keep), "lang_pred": pa.array(predicted, pa.string()), "score": pa.array(scores, pa.float64()),
             })
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(identify, SCHEMA)
+    rows = docs.select(keep, "text")
+    return rows.mapInArrow(identify, StructType([rows.schema[keep]]).add("lang_pred", "string").add("score", "double"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

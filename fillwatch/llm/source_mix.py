@@ -11,7 +11,7 @@ from fractions import Fraction
 from math import isqrt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fillwatch.llm.texts import documents
@@ -117,9 +117,14 @@ def _fill_up(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(extra=rows.index.isin(chosen).astype("int32"))
 
 
+def document_size() -> Column:
+    """Number of words of the column ``text``; a null one has none."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size``: a document's size is its number of words; null texts have none."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """``doc_id, source, size`` of documents."""
+    return docs.select("doc_id", "source", document_size().alias("size"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fillwatch.llm.texts import Lookup, documents
 
-SCHEMA = "doc_id long, score double"
 WINDOW, STRIDE = 32, 24  # words
 HIDDEN = 8
 GATES = 3 * HIDDEN
@@ -230,6 +230,8 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     twice as much in total, as a wrong rejection costs more than a miss.  Without both kinds of text the network
     stays as drawn, with an output that follows the only label.
     """
+    n_empty = len(texts) // 50 if 0 in toxic else 0  # the network should know that an empty text is clean
+    texts, toxic = [*texts, *[""] * n_empty], [*toxic, *[0] * n_empty]
     model, labels = ToxicityModel(), np.array(toxic, np.float32)
     p = model.parameters
     if not len(labels) or labels.min() == labels.max():
@@ -291,11 +293,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000,
     return train([r.text for r in rows], [int(r.toxic == 1) for r in rows])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Toxicity from 0 to 1 of every row of ``docs(doc_id, text)``, over all windows of the whole text.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id") -> DataFrame:
+    """Toxicity from 0 to 1 of every row of ``docs``, over all windows of its whole ``text``: ``keep, score``.
 
-    A null or empty text is one empty window.  Repeated ids give a row each;
-    other columns play no part.
+    A null or empty text is one empty window.  Every row gives a row, with its
+    column ``keep``; other columns play no part.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -303,9 +305,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scorer = WindowScorer(shared.value)
         for batch in batches:
             top = [float(x.max()) for x in scorer(value.as_py() or "" for value in batch.column("text"))]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": pa.array(_sigmoid(np.array(top, np.float64)), pa.float64())})
+            yield pa.RecordBatch.from_pydict({keep: batch.column(keep), "score": pa.array(_sigmoid(np.array(top, np.float64)), pa.float64())})
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, SCHEMA)
+    rows = docs.select(keep, "text")
+    return rows.mapInArrow(score, StructType([rows.schema[keep]]).add("score", "double"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
