@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fillwatch.llm.texts import WordHasher, documents, mix64
+from fillwatch.llm.texts import WordHasher, documents, held_in_worker, mix64
 from fillwatch.session import work_dir
 
 SAMPLES = 64
@@ -113,7 +113,7 @@ def fingerprint_with_edits(docs: DataFrame, docs_per_part: int = 2048, max_parts
     path = work_dir(spark, "fingerprints")
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, fingerprints, held = TaskContext.get().partitionId(), Fingerprinter(), None
+        part, fingerprints, held = TaskContext.get().partitionId(), held_in_worker("fingerprinter", Fingerprinter), None
         schema = pa.schema([
             ("doc_id", pa.int64()), ("n_chars", pa.int64()), *((n, pa.string()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")),
             ("near_edited", pa.float64()), ("near_next", pa.float64()), ("part", pa.int64()), ("text", pa.string()), ("first", pa.string())])
@@ -141,7 +141,7 @@ def fingerprint_with_edits(docs: DataFrame, docs_per_part: int = 2048, max_parts
     made = spark.read.parquet(path)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fingerprints = Fingerprinter()
+        fingerprints = held_in_worker("fingerprinter", Fingerprinter)
         for rows in batches:
             texts, following = rows["text"].tolist(), rows["following"].tolist()
             yield pd.DataFrame(_rows(

@@ -8,6 +8,7 @@ them decide; if no n-gram of it is known, the word says nothing.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fillwatch.llm.texts import Lookup, documents
+from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 UNDETERMINED = "und"
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -89,6 +90,32 @@ def fit_language_model(
     )
 
 
+class TextScorer:
+    """Language and probability of texts; a chunk between white space is scored once, as the sum over its words."""
+
+    def __init__(self, model: LanguageModel):
+        self._model = model
+        self._scores = np.zeros((1 << 16, len(model.languages)))
+        self._rows = Lookup(self._score)
+
+    def _score(self, chunk: str) -> int:
+        row = len(self._rows)
+        if row == len(self._scores):
+            self._scores = np.concatenate((self._scores, np.zeros_like(self._scores)))
+        self._scores[row] = sum((self._model.word_score(w) for w in _WORDS.findall(chunk)), 0.0)
+        return row
+
+    def __call__(self, text: str) -> tuple[str, float]:
+        if not self._model.languages or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0
+        self._rows.trim()
+        chunks = text.lower().split()
+        rows = np.fromiter(map(self._rows.__getitem__, chunks), np.int64, len(chunks))
+        total = self._scores[rows].sum(0)
+        best = int(total.argmax())
+        return self._model.languages[best], float(1 / np.exp(np.clip(total - total[best], -700, 0)).sum())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: str = "doc_id") -> DataFrame:
     """Predict the language of every row of ``docs`` from its whole ``text``: ``keep, lang_pred, score``.
 
@@ -97,39 +124,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: str = "doc_i
     so is every text if the model has learned nothing.  Ties go to the first
     language by name.  Repeated ids give a row each; other columns play no part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, job = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        rates = np.zeros((1 << 16, len(model.languages)))
-
-        def new_row(chunk: str) -> int:
-            """Number the chunk's score; the score of a chunk is the sum over the words in it."""
-            nonlocal rates
-            row = len(rows)
-            if row == len(rates):
-                rates = np.concatenate((rates, np.zeros_like(rates)))
-            rates[row] = sum((model.word_score(w) for w in _WORDS.findall(chunk)), 0.0)
-            return row
-
-        rows = Lookup(new_row)
+        scorer = held_in_worker(job, lambda: TextScorer(shared.value))
         for batch in batches:
-            predicted, scores = [], []
-            for value in batch.column("text"):
-                text = value.as_py() or ""
-                if not model.languages or not any(map(str.isalpha, text)):
-                    predicted.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                rows.trim()
-                chunks = text.lower().split()
-                held = np.fromiter(map(rows.__getitem__, chunks), np.int64, len(chunks))
-                total = rates[held].sum(0)
-                best = int(total.argmax())
-                predicted.append(model.languages[best])
-                scores.append(float(1 / np.exp(np.clip(total - total[best], -700, 0)).sum()))
+            found = [scorer(value.as_py() or "") for value in batch.column("text")]
             yield pa.RecordBatch.from_pydict({
-                keep: batch.column(keep), "lang_pred": pa.array(predicted, pa.string()), "score": pa.array(scores, pa.float64()),
+                keep: batch.column(keep), "lang_pred": pa.array([lang for lang, _ in found], pa.string()), "score": pa.array([s for _, s in found], pa.float64()),
             })
 
     rows = docs.select(keep, "text")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fillwatch.llm.texts import Lookup, documents
+from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 SPACE = "▁"  # stands for a space inside pieces
 _UNKNOWN = -1
@@ -129,11 +130,14 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     other columns play no part.
     """
     with open(model_file, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared, job = docs.sparkSession.sparkContext.broadcast(f.read()), uuid.uuid4().hex
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tables() -> tuple[PieceModel, Lookup]:
         model = PieceModel(shared.value)
-        chunks = Lookup(lambda chunk: np.array(model.encode_chunk(chunk), "<i4").tobytes())
+        return model, Lookup(lambda chunk: np.array(model.encode_chunk(chunk), "<i4").tobytes())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, chunks = held_in_worker(job, tables)
         for batch in batches:
             for at in range(0, len(batch), 256):  # a bounded number of ids at a time
                 part = batch.slice(at, 256)
@@ -151,10 +155,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that ``encoded(doc_id, text, ids)`` stand for; spaces were never told from U+2581."""
     with open(model_file, "rb") as f:
-        shared = encoded.sparkSession.sparkContext.broadcast(f.read())
+        shared, job = encoded.sparkSession.sparkContext.broadcast(f.read()), uuid.uuid4().hex
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(shared.value)
+        model = held_in_worker(job, lambda: PieceModel(shared.value))
         for batch in batches:
             texts = [model.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -43,6 +43,21 @@ class Lookup(dict):
             self.clear()
 
 
+_HELD: dict[str, object] = {}
+
+
+def held_in_worker(key: str, make: Callable):
+    """What ``make`` builds, kept by a Python worker from task to task, so that lookup tables stay filled.
+
+    ``key`` should be new for each job; a worker holds the objects of the last few.
+    """
+    if key not in _HELD:
+        if len(_HELD) >= 3:
+            _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the splitmix64 finaliser), so that all their bits depend on all others."""
     x = x ^ (x >> np.uint64(30))

@@ -9,12 +9,13 @@ several times the corpus to disk, as most words of a text occur in it once.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fillwatch.llm.texts import Lookup, documents
+from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
@@ -65,10 +66,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048) -
         by_word = is_word_level(content.decode())
     else:
         by_word = False
-    shared = docs.sparkSession.sparkContext.broadcast(content)
+    shared, job = docs.sparkSession.sparkContext.broadcast(content), uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_level_counter(shared.value.decode()) if by_word else _whole_text_counter(tokenizer_file, shared.value)
+        tokens = held_in_worker(job, lambda: _word_level_counter(shared.value.decode()) if by_word else _whole_text_counter(tokenizer_file, shared.value))
         for batch in batches:
             n_bytes, n_tokens = [], []
             for value in batch.column("text"):

@@ -26,7 +26,7 @@ from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fillwatch.llm.texts import Lookup, documents
+from fillwatch.llm.texts import Lookup, documents, held_in_worker
 from fillwatch.session import work_dir
 
 _MAGIC = b"FWTOKEN1"
@@ -148,16 +148,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     by_word = is_word_level(definition)
-    shared = spark.sparkContext.broadcast(definition)
+    shared, job = spark.sparkContext.broadcast(definition), uuid.uuid4().hex
     base = _as_uri(folder)
     store, path = arrow_fs.FileSystem.from_uri(base)
     store.create_dir(path, recursive=True)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tables() -> tuple[WordEncoder, int, Lookup]:
         encoder = WordEncoder(shared.value)
         width = 2 if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else 4
+        return encoder, width, Lookup(lambda chunk: np.array(encoder.chunk_ids(chunk), f"<u{width}").tobytes())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, width, chunks = held_in_worker(job, tables)
         kind = f"<u{width}"
-        chunks = Lookup(lambda chunk: np.array(encoder.chunk_ids(chunk), kind).tobytes())
         end = np.array([end_id], kind).tobytes()
 
         def rows() -> Iterator[tuple[int | None, bytes]]:

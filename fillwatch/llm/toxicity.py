@@ -11,6 +11,7 @@ The network is trained in numpy on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fillwatch.llm.texts import Lookup, documents
+from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 WINDOW, STRIDE = 32, 24  # words
 HIDDEN = 8
@@ -141,7 +142,7 @@ class WindowScorer:
         self._model = model
         self._new: list[str] = []
         self._table = np.zeros((1, 2 * GATES), np.float32)  # row 0 pads short windows
-        self._rows = Lookup(self._number, 250_000)
+        self._rows = Lookup(self._number, 200_000)
 
     def _number(self, chunk: str) -> int:
         self._new.append(chunk)
@@ -299,10 +300,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id")
     A null or empty text is one empty window.  Every row gives a row, with its
     column ``keep``; other columns play no part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, job = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = WindowScorer(shared.value)
+        scorer = held_in_worker(job, lambda: WindowScorer(shared.value))
         for batch in batches:
             top = [float(x.max()) for x in scorer(value.as_py() or "" for value in batch.column("text"))]
             yield pa.RecordBatch.from_pydict({keep: batch.column(keep), "score": pa.array(_sigmoid(np.array(top, np.float64)), pa.float64())})
