@@ -23,6 +23,7 @@ from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 UNDETERMINED = "und"
 _WORDS = re.compile(r"[^\W\d_]+")
+_TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))  # ASCII characters between words
 
 
 def _log_rates(counts: dict[str, Counter], languages: list[str], keys: list[str]) -> np.ndarray:
@@ -109,7 +110,7 @@ class TextScorer:
         if not self._model.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         self._rows.trim()
-        chunks = text.lower().split()
+        chunks = text.encode(errors="replace").translate(_TO_SPACE).decode().lower().split()
         rows = np.fromiter(map(self._rows.__getitem__, chunks), np.int64, len(chunks))
         total = self._scores[rows].sum(0)
         best = int(total.argmax())

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -31,6 +32,8 @@ from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 SPACE = "▁"  # stands for a space inside pieces
 _UNKNOWN = -1
+_PAIR = 1 << 20  # two pieces as one number: first * _PAIR + second
+_NONE = _PAIR - 1  # stands for the start of a chunk or an unknown character as the first of two
 _NORMALISER_PROBE = "ﬁ Å  b\n c "
 
 
@@ -74,30 +77,53 @@ class PieceModel:
             i = min(ranked)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _may_follow(self, pair: tuple[int, int]) -> bool:
+    def _may_follow(self, pair: int) -> bool:
         """Whether merging would leave the second piece beside the first (or at the start) as it is."""
-        names = [self._names[i] for i in pair if i != _UNKNOWN]
+        names = [self._names[i] for i in divmod(pair, _PAIR) if i != _NONE]
         return self._merged("".join(names)) == names
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """The best path through one chunk."""
+        return (self._by_merging and self._merge_path(chunk)) or self._best_path(chunk)
+
+    def _merge_path(self, chunk: str) -> list[int] | None:
+        """The path of a merge model, which needs no scores; none if a character is unknown."""
+        last, before, follows = [_NONE] + [-1] * len(chunk), [0] * (len(chunk) + 1), self._follows
+        for end, (piece, length, _) in self._automaton.iter(chunk):
+            end += 1
+            if last[end] < 0:
+                previous = last[end - length]
+                if previous >= 0 and follows[previous * _PAIR + piece]:
+                    last[end], before[end] = piece, end - length
+        ids, at = [], len(chunk)
+        while at:
+            if last[at] < 0:
+                return None
+            ids.append(last[at])
+            at = before[at]
+        return ids[::-1]
+
+    def _best_path(self, chunk: str) -> list[int]:
         size = len(chunk)
         best, last, start = [0.0] + [-np.inf] * size, [_UNKNOWN] * (size + 1), [0] * (size + 1)
-        follows, by_merging, reached = self._follows, self._by_merging, 0
-        for end, (piece, length, score) in self._automaton.iter(chunk):
-            end += 1
-            begin = end - length
-            while reached < end - 1:  # characters at which no piece ends are unknown
+        reached = 0
+
+        def pass_unknown(upto: int) -> None:
+            """Positions at which no piece ends are reached by an unknown character."""
+            nonlocal reached
+            while reached < upto:
                 reached += 1
                 if best[reached] == -np.inf:
                     best[reached], start[reached] = best[reached - 1] + self._least, reached - 1
+
+        for end, (piece, length, score) in self._automaton.iter(chunk):
+            end += 1
+            begin = end - length
+            pass_unknown(end - 1)
             total = best[begin] + score
-            if total > best[end] and (not by_merging or follows[last[begin], piece]):
+            if total > best[end] and (not self._by_merging or self._follows[(last[begin] if last[begin] >= 0 else _NONE) * _PAIR + piece]):
                 best[end], last[end], start[end] = total, piece, begin
-        while reached < size:
-            reached += 1
-            if best[reached] == -np.inf:
-                best[reached], start[reached] = best[reached - 1] + self._least, reached - 1
+        pass_unknown(size)
         ids: list[int] = []
         while size:
             if last[size] == _UNKNOWN:
@@ -134,7 +160,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def tables() -> tuple[PieceModel, Lookup]:
         model = PieceModel(shared.value)
-        return model, Lookup(lambda chunk: np.array(model.encode_chunk(chunk), "<i4").tobytes())
+        return model, Lookup(lambda chunk: array("i", model.encode_chunk(chunk)).tobytes(), 1_000_000)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, chunks = held_in_worker(job, tables)

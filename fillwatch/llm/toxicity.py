@@ -28,6 +28,7 @@ WINDOW, STRIDE = 32, 24  # words
 HIDDEN = 8
 GATES = 3 * HIDDEN
 WORDS, PIECES = 1 << 17, 1 << 15  # rows of the hashed embedding tables
+_SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalpha())
 _BATCH = 4096  # windows scored at a time
 
 
@@ -42,6 +43,11 @@ def word_features(chunk: str) -> tuple[int, list[int]]:
     return zlib.crc32(marked) % WORDS, [zlib.crc32(marked[i:i + 4]) % PIECES for i in range(max(1, len(marked) - 3))]
 
 
+def split_words(text: str) -> list[str]:
+    """Words in lower case, freed of the ASCII digits and signs in and around them."""
+    return text.encode(errors="replace").translate(None, _SIGNS).decode().lower().split()
+
+
 def windows(n_words: int) -> list[int]:
     """Starts of the windows that cover a text; a text without words has one empty window."""
     return list(range(0, max(1, n_words - WINDOW + STRIDE), STRIDE))
@@ -183,7 +189,7 @@ class WindowScorer:
             self._rows.trim()
 
         for text in texts:
-            chunks = text.split()
+            chunks = split_words(text)
             rows = np.fromiter(map(self._rows.__getitem__, chunks), np.int64, len(chunks))
             starts = windows(len(rows))
             spans.extend(rows[s:s + WINDOW] for s in starts)
@@ -242,7 +248,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     random = np.random.default_rng(model.seed)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     weight = np.where(labels > 0, 1 / labels.mean(), 2 / (1 - labels.mean())) / 3
-    chunks = [text.split() for text in texts]
+    chunks = [split_words(text) for text in texts]
     _start_from_counts(model, chunks, labels)
     step = 0
     for _ in range(rounds):
@@ -277,7 +283,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     return model
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 2000, max_chars: int = 10_000) -> ToxicityModel:
     """Train on ``docs(doc_id, text)`` marked by ``labels(doc_id, toxic)``.
 
     The sample is bounded: about ``max_docs`` toxic and as many clean
