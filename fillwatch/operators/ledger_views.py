@@ -146,7 +146,9 @@ def incident_review_sample(ledger: DataFrame, seed: int, per_group: int = 25) ->
     per group in each task before the shuffle, so a huge group never travels
     whole.
     """
-    findings = ledger.dropDuplicates(["violation_id"]).select(*SAMPLE_COLUMNS)
+    # Of several rows with one ID, the least by all columns stands for it, on any layout of the data.
+    others = sorted(set(ledger.columns) - {"violation_id"})
+    findings = ledger.groupBy("violation_id").agg(F.min(F.struct(*others)).alias("_row")).select("violation_id", "_row.*").select(*SAMPLE_COLUMNS)
     key = F.xxhash64(F.lit(int(seed)), F.col("violation_id"))
     order = Window.partitionBy("run_id", "incident_type").orderBy(key, F.col("violation_id"))
     return (

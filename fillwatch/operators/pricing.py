@@ -35,6 +35,9 @@ DEVIATION_COLUMNS = [
 ]
 
 
+MAX_THRESHOLD_DIGITS = 18
+
+
 def threshold_literal(threshold: float) -> Column:
     """The threshold as an exact decimal literal; negative or non-finite is rejected."""
     if threshold is None or isinstance(threshold, bool):
@@ -43,8 +46,11 @@ def threshold_literal(threshold: float) -> Column:
     if not math.isfinite(value) or value < 0:
         raise ValueError(f"threshold must be finite and non-negative, got {threshold!r}")
     exact = Decimal(str(threshold))
-    digits = max(-exact.as_tuple().exponent, 0)
-    return F.lit(exact).cast(f"decimal(38,{min(digits, 18)})")
+    places = max(-exact.as_tuple().exponent, 0)
+    precision = max(places, exact.adjusted() + 1 + places, 1)
+    if precision > MAX_THRESHOLD_DIGITS:  # the product with a price would be rounded
+        raise ValueError(f"threshold may have at most {MAX_THRESHOLD_DIGITS} digits, got {threshold!r}")
+    return F.lit(exact).cast(f"decimal({precision},{places})")
 
 
 def fill_order_prices(fills: DataFrame, orders: DataFrame, order_extra: tuple[str, ...] = ()) -> DataFrame:

@@ -56,6 +56,13 @@ def write_validation_findings(store: LedgerStore, orders: DataFrame, fills: Data
     store.write_record("validation", run_id, validate.validation_findings(orders, fills))
 
 
+def _repeated_run(store: LedgerStore, run_id: str) -> DataFrame:
+    """No new rows.  Only runs begun by this store have validation findings, and only they are exported."""
+    if files.exists(store.spark, store.record_path("validation", run_id)):
+        store.export_run(run_id)
+    return store.spark.createDataFrame([], LEDGER_SCHEMA)
+
+
 def surveillance_run(
     store: LedgerStore,
     orders: DataFrame,
@@ -69,13 +76,13 @@ def surveillance_run(
 
     Invalid parameters stop the run before anything is written; validation
     findings are recorded but never stop it.  A run_id already in the ledger
-    adds nothing and returns no rows (its exports are completed if missing).
+    adds nothing and returns no rows; exports that a stop left out are completed
+    if the run is this store's own.
     """
     incidents = surveillance_incidents(orders, fills, window_seconds, threshold)
     check_partition_value(run_id)
     if store.has_run(run_id):
-        store.export_run(run_id)
-        return store.spark.createDataFrame([], LEDGER_SCHEMA)
+        return _repeated_run(store, run_id)
     write_validation_findings(store, orders, fills, run_id)
     added = append_run(store, incidents, run_id, detected_at)
     store.export_run(run_id)
@@ -86,8 +93,8 @@ def land_fill_feed(fill_store: FillStore, raw_feed: DataFrame, quarantine_root:
     """Validate the raw feed, quarantine invalid messages, insert new trades.
 
     New trades are trade_ids absent from the store; the lowest valid msg_seq
-    wins.  The batch id defaults to the feed's highest msg_seq, so landing the
-    same feed again publishes nothing new.  Returns the trades this call added.
+    wins.  The batch id defaults to one made from the feed's content, so landing
+    the same feed again publishes nothing new.  Returns the trades this call added.
     """
     spark = fill_store.spark
     batch_id = check_partition_value(batch_id or feed_batch_id(raw_feed))
@@ -111,9 +118,10 @@ def merge_fill_corrections(fill_store: FillStore, raw_feed: DataFrame, quarantin
 
 
 def feed_batch_id(raw_feed: DataFrame) -> str:
-    """A feed's batch id: its highest message number (one scalar)."""
-    top = raw_feed.agg(F.max("msg_seq")).first()[0]
-    return f"feed-{top if top is not None else 0}"
+    """A feed's batch id: its row count and a hash of all its rows, in any order."""
+    row = F.xxhash64(*raw_feed.columns).cast("decimal(38,0)")
+    count, total = raw_feed.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"feed-{count}-{int(total or 0) % 2**64:016x}"
 
 
 def quarantine_batch(spark: SparkSession, raw_feed: DataFrame, quarantine_root: str, batch_id: str | None = None) -> str:
@@ -143,7 +151,7 @@ def feed_to_ledger_run(
     """Land the feed into the fills store, then run the full cycle on the result."""
     surveillance_incidents(orders, fill_store.read(), window_seconds, threshold)
     if store.has_run(run_id):
-        return store.spark.createDataFrame([], LEDGER_SCHEMA)
+        return _repeated_run(store, run_id)
     land_fill_feed(fill_store, raw_feed, quarantine_root)
     return surveillance_run(store, orders, fill_store.read(), run_id, detected_at, window_seconds, threshold)
 
@@ -242,17 +250,27 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("executed_quantity", T.LongType()),
+        T.StructField("priced_fills", T.LongType()),
+        T.StructField("batch_id", T.StringType()),
+    ]
+)
+
 APPLIED_SCHEMA = T.StructType(list(FILL_SCHEMA.fields) + [T.StructField("batch_id", T.StringType())])
 
 
 class ReconciliationState:
     """A stored per-order reconciliation state, kept current by merging fill batches.
 
-    ``applied`` holds every fill row already counted (one partition per
-    batch, appended atomically); ``state`` holds one row per order with its
-    running total.  A merge first records the batch's new rows, then writes a
-    state version tagged with that batch, so a restart between the two steps
-    finishes the merge and a repeated batch changes nothing.
+    ``state`` holds one row per order with its first total, ``applied`` every
+    fill row already counted and ``deltas`` what each batch changes per order,
+    both with one partition per batch.  A merge records the batch's new rows,
+    then their delta; totals are summed on reading.  So a merge writes only the
+    orders it touches, a restart between the two steps finishes it, and a batch
+    merged before changes nothing, however many came after it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -260,6 +278,7 @@ class ReconciliationState:
         self.root = root.rstrip("/")
         self.state = VersionedTable(spark, f"{self.root}/state", STATE_SCHEMA, "applied_batch")
         self.applied = VersionedTable(spark, f"{self.root}/applied", APPLIED_SCHEMA, "batch_id")
+        self.deltas = VersionedTable(spark, f"{self.root}/deltas", DELTA_SCHEMA, "batch_id")
 
     def build(self, orders: DataFrame, fills: DataFrame, batch_id: str = "initial") -> None:
         """Initial state from all orders and a first set of fills."""
@@ -271,41 +290,31 @@ class ReconciliationState:
         self.state.replace(totals.withColumn("applied_batch", F.lit(batch_id)))
 
     def read_totals(self) -> DataFrame:
-        return self.state.read()
-
-    def current_batch(self) -> str | None:
-        path = self.state.current_path()
-        if path is None:
-            return None
-        names = [n.split("=", 1)[1] for n in files.list_names(self.spark, path) if n.startswith("applied_batch=")]
-        return names[0] if names else None
+        changes = self.deltas.read().groupBy("order_id").agg(
+            F.sum("executed_quantity").alias("_sum"), F.sum("priced_fills").alias("_priced"))
+        added = lambda column, change: (F.col(column) + F.coalesce(F.col(change), F.lit(0))).cast("bigint").alias(column)
+        return self.state.read().join(changes, "order_id", "left").select(
+            "order_id", "account_id", "symbol", "order_quantity",
+            added("total_executed_quantity", "_sum"), added("priced_fill_count", "_priced"),
+        )
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        """Count a batch's fill rows not counted before and update only affected orders."""
-        check_partition_value(batch_id)
-        if self.current_batch() == batch_id:
+        """Count a batch's fill rows not counted before."""
+        if self.deltas.has_partition(batch_id) or self.state.has_partition(batch_id):
             return
         if not self.applied.has_partition(batch_id):
             known = self.applied.read().select(*FILL_COLUMNS)
             condition = [batch[c].eqNullSafe(known[c]) for c in FILL_COLUMNS]
             fresh = batch.select(*FILL_COLUMNS).distinct().join(known, condition, "left_anti")
             self.applied.append_partition(fresh.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        fresh = self.applied.read_partition(batch_id).select(*FILL_COLUMNS)
-        deltas = reconcile.fill_totals(fresh)
-        state = self.state.read()
-        touched = state.join(deltas, "order_id", "inner").select(
-            "order_id",
-            "account_id",
-            "symbol",
-            "order_quantity",
-            (F.col("total_executed_quantity") + F.coalesce(F.col("_sum"), F.lit(0))).cast("bigint").alias(
-                "total_executed_quantity"
+        changes = reconcile.fill_totals(self.applied.read_partition(batch_id).select(*FILL_COLUMNS))
+        self.deltas.append_partition(
+            changes.select(
+                "order_id", F.col("_sum").cast("bigint").alias("executed_quantity"),
+                F.col("_priced_fills").cast("bigint").alias("priced_fills"), F.lit(batch_id).alias("batch_id"),
             ),
-            (F.col("priced_fill_count") + F.col("_priced_fills")).cast("bigint").alias("priced_fill_count"),
+            batch_id,
         )
-        untouched = state.join(deltas.select("order_id"), "order_id", "left_anti").drop("applied_batch")
-        merged = untouched.unionByName(touched).withColumn("applied_batch", F.lit(batch_id))
-        self.state.replace(merged)
 
     def status(self) -> DataFrame:
         return reconcile.status_from_totals(self.read_totals()).select(

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from fillwatch.schemas import FILL_COLUMNS, PRICE
 
-QUANTITY_PATTERN = r"^-?[0-9]+$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z)$"
+QUANTITY_PATTERN = r"^-?[0-9]+\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z)\z"
 
 REASONS = ("missing_field", "bad_side", "bad_quantity", "bad_price", "bad_timestamp")
 REQUIRED_TEXT = ("trade_id", "order_id", "account_id", "symbol")
