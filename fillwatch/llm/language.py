@@ -56,7 +56,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_docs: int = 20_000, max_words: int = 40_000, longest: int = 5, max_grams: int = 40_000
+    labelled: DataFrame, max_docs: int = 20_000, max_words: int = 20_000, longest: int = 5, max_grams: int = 20_000
 ) -> LanguageModel:
     """Learn from ``labelled(doc_id, text, lang)``; rows without a language or text are passed over.
 

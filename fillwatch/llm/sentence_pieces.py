@@ -62,11 +62,15 @@ class PieceModel:
         for piece, (i, score) in self._pieces.items():
             self._automaton.add_word(piece, (i, len(piece), score))
         self._automaton.make_automaton()
-        self._follows = Lookup(self._may_follow, 1_000_000)
+        self._follows = Lookup(self._may_follow)
         by_chunk = not any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self._pieces)
         self._chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if by_chunk else "(?s).+")
         self._as_is = library.normalize(_NORMALISER_PROBE) == SPACE + _NORMALISER_PROBE.replace(" ", SPACE)
 
+    def trim(self) -> None:
+        """Bound the memory of the table of pairs; call it between texts."""
+        self._follows.trim()
+
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, leftmost first, until no two of them make a piece."""
         parts = list(text)
@@ -160,11 +164,12 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def tables() -> tuple[PieceModel, Lookup]:
         model = PieceModel(shared.value)
-        return model, Lookup(lambda chunk: array("i", model.encode_chunk(chunk)).tobytes(), 1_000_000)
+        return model, Lookup(lambda chunk: array("i", model.encode_chunk(chunk)).tobytes(), 400_000)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, chunks = held_in_worker(job, tables)
         for batch in batches:
+            model.trim()
             for at in range(0, len(batch), 256):  # a bounded number of ids at a time
                 part = batch.slice(at, 256)
                 coded = []

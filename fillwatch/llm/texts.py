@@ -29,7 +29,7 @@ class Lookup(dict):
     table once it holds more than ``limit`` keys; call it between documents.
     """
 
-    def __init__(self, make: Callable, limit: int = 600_000):
+    def __init__(self, make: Callable, limit: int = 250_000):
         super().__init__()
         self._make = make
         self._limit = limit
@@ -49,11 +49,10 @@ _HELD: dict[str, object] = {}
 def held_in_worker(key: str, make: Callable):
     """What ``make`` builds, kept by a Python worker from task to task, so that lookup tables stay filled.
 
-    ``key`` should be new for each job; a worker holds the objects of the last few.
+    ``key`` should be new for each job; a worker holds the object of the last one.
     """
     if key not in _HELD:
-        if len(_HELD) >= 3:
-            _HELD.clear()
+        _HELD.clear()
         _HELD[key] = make()
     return _HELD[key]
 

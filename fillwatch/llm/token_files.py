@@ -156,7 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def tables() -> tuple[WordEncoder, int, Lookup]:
         encoder = WordEncoder(shared.value)
         width = 2 if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else 4
-        return encoder, width, Lookup(lambda chunk: np.array(encoder.chunk_ids(chunk), f"<u{width}").tobytes(), 1_000_000)
+        return encoder, width, Lookup(lambda chunk: np.array(encoder.chunk_ids(chunk), f"<u{width}").tobytes(), 400_000)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, width, chunks = held_in_worker(job, tables)

@@ -27,9 +27,9 @@ from fillwatch.llm.texts import Lookup, documents, held_in_worker
 WINDOW, STRIDE = 32, 24  # words
 HIDDEN = 8
 GATES = 3 * HIDDEN
-WORDS, PIECES = 1 << 17, 1 << 15  # rows of the hashed embedding tables
+WORDS, PIECES = 1 << 16, 1 << 15  # rows of the hashed embedding tables
 _SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalpha())
-_BATCH = 4096  # windows scored at a time
+_BATCH = 1024  # windows scored at a time
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -57,7 +57,8 @@ class Recurrence:
     """One direction of the recurrent layer.  ``inputs`` hold each step's gate inputs: keep, reset, candidate."""
 
     @staticmethod
-    def forward(inputs: np.ndarray, mask: np.ndarray, weights: np.ndarray, backward: bool) -> tuple[np.ndarray, list]:
+    def forward(inputs: np.ndarray, mask: np.ndarray, weights: np.ndarray, backward: bool, learn: bool) -> tuple[np.ndarray, list]:
+        """States of all steps and, to ``learn`` from, what their gradients need."""
         h = np.zeros((inputs.shape[1], HIDDEN), np.float32)
         states, trace = np.empty((*inputs.shape[:2], HIDDEN), np.float32), []
         for t in reversed(range(len(inputs))) if backward else range(len(inputs)):
@@ -65,7 +66,8 @@ class Recurrence:
             gates = _sigmoid(inputs[t, :, :2 * HIDDEN] + product[:, :2 * HIDDEN])
             keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(inputs[t, :, 2 * HIDDEN:] + reset * product[:, 2 * HIDDEN:])
-            trace.append((t, h, gates, new, product[:, 2 * HIDDEN:]))
+            if learn:
+                trace.append((t, h, gates, new, product[:, 2 * HIDDEN:]))
             h = h + mask[t] * (1 - keep) * (new - h)
             states[t] = h
         return states, trace
@@ -114,11 +116,11 @@ class ToxicityModel:
         means = np.add.reduceat(p["pieces"][rows], np.cumsum(counts) - counts) / counts[:, None].astype(np.float32)
         return p["words"][[word for word, _ in features]] + means + p["bias"]
 
-    def forward(self, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def forward(self, inputs: np.ndarray, mask: np.ndarray, learn: bool = True) -> tuple[np.ndarray, tuple]:
         """Logits of windows; ``inputs`` is (word, window, gate) and ``mask`` (word, window, 1)."""
         p = self.parameters
-        ahead, ahead_trace = Recurrence.forward(inputs[..., :GATES], mask, p["ahead"], False)
-        back, back_trace = Recurrence.forward(inputs[..., GATES:], mask, p["back"], True)
+        ahead, ahead_trace = Recurrence.forward(inputs[..., :GATES], mask, p["ahead"], False, learn)
+        back, back_trace = Recurrence.forward(inputs[..., GATES:], mask, p["back"], True, learn)
         states = np.concatenate((ahead, back), 2)
         energy = np.where(mask[..., 0] > 0, states @ p["attention"], -30)
         share = np.exp(energy - energy.max(0))
@@ -148,7 +150,7 @@ class WindowScorer:
         self._model = model
         self._new: list[str] = []
         self._table = np.zeros((1, 2 * GATES), np.float32)  # row 0 pads short windows
-        self._rows = Lookup(self._number, 200_000)
+        self._rows = Lookup(self._number, 150_000)
 
     def _number(self, chunk: str) -> int:
         self._new.append(chunk)
@@ -159,7 +161,7 @@ class WindowScorer:
             added = self._model.inputs([word_features(c) for c in self._new])
             first = len(self._rows) - len(self._new) + 1
             if first + len(added) > len(self._table):
-                self._table = np.concatenate((self._table[:first], np.zeros((first + 2 * len(added), 2 * GATES), np.float32)))
+                self._table = np.concatenate((self._table[:first], np.zeros((len(added) + first // 4, 2 * GATES), np.float32)))
             self._table[first:first + len(added)] = added
             self._new.clear()
 
@@ -168,7 +170,7 @@ class WindowScorer:
         for i, span in enumerate(spans):
             rows[i, :len(span)] = span
         rows = rows.T.copy()
-        return self._model.forward(self._table[rows], (rows > 0)[..., None].astype(np.float32))[0]
+        return self._model.forward(self._table[rows], (rows > 0)[..., None].astype(np.float32), learn=False)[0]
 
     def __call__(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
         """Per text the logits of all its windows."""
@@ -283,7 +285,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     return model
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 2000, max_chars: int = 10_000) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max_chars: int = 10_000) -> ToxicityModel:
     """Train on ``docs(doc_id, text)`` marked by ``labels(doc_id, toxic)``.
 
     The sample is bounded: about ``max_docs`` toxic and as many clean

@@ -45,7 +45,7 @@ class WordEncoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._bytes = _byte_characters()
-        self._pre_tokens = Lookup(self._pre_token_ids, 300_000)
+        self._pre_tokens = Lookup(self._pre_token_ids, 150_000)
 
     def _pre_token_ids(self, word: str) -> tuple[int, ...]:
         written = word.encode().decode("latin-1").translate(self._bytes)
