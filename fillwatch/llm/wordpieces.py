@@ -48,21 +48,23 @@ class WordEncoder:
         self._pre_tokens = Lookup(self._pre_token_ids, 150_000)
 
     def _pre_token_ids(self, word: str) -> tuple[int, ...]:
-        written = word.encode().decode("latin-1").translate(self._bytes)
-        return tuple(token.id for token in self._tokenizer.model.tokenize(written))
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(self._bytes)
+        return tuple([token.id for token in self._tokenizer.model.tokenize(written)])
 
     def is_plain(self, text: str) -> bool:
-        """Whether the ids of the text are those of its chunks."""
+        """Whether the ids of the text are those of its chunks.  Also keeps the table of words within bounds."""
+        self._pre_tokens.trim()
         return not (any(s in text for s in self._specials) or _UNSURE_SPACE.search(text))
 
     def text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def chunk_ids(self, chunk: str) -> list[int] | tuple[int, ...]:
+        if chunk.isascii() and chunk.isalpha():
+            return self._pre_tokens[chunk.lower()]
         if not _SIMPLE.fullmatch(chunk):
             return self.text_ids(chunk)
         words = _PRE_TOKENS.findall(chunk.lower())
-        self._pre_tokens.trim()
         if len(words) == 1:
             return self._pre_tokens[words[0]]
         return [i for word in words for i in self._pre_tokens[word]]
