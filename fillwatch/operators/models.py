@@ -178,8 +178,11 @@ def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, split_date=None
     return result, auc
 
 
-def account_profiles(orders: DataFrame, fills: DataFrame, ledger: DataFrame, incidents: DataFrame) -> DataFrame:
-    """One row per account: order, fill, reconciliation and incident behaviour."""
+def account_profiles(orders: DataFrame, fills: DataFrame, ledger: DataFrame, incident_counts: DataFrame) -> DataFrame:
+    """One row per account: order, fill, reconciliation and incident behaviour.
+
+    ``incident_counts`` holds ``incidents`` per ``account_id`` and ``incident_type``.
+    """
     totals = reconcile.order_totals(orders, fills)
     total, ordered = F.col("total_executed_quantity"), F.col("order_quantity")
     order_side = totals.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
@@ -194,9 +197,9 @@ def account_profiles(orders: DataFrame, fills: DataFrame, ledger: DataFrame, inc
         F.avg((F.col("side") == "SELL").cast("double")).alias("sell_share"),
     )
     t = F.col("incident_type")
-    incident_side = incidents.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.count(F.when(t == "WASH_TRADE_DETECTED", 1)).alias("wash_incidents"),
-        F.count(F.when(t == "OFF_MARKET_PRICE_SPIKE", 1)).alias("off_market_incidents"),
+    incident_side = incident_counts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.sum(F.when(t == "WASH_TRADE_DETECTED", F.col("incidents"))).alias("wash_incidents"),
+        F.sum(F.when(t == "OFF_MARKET_PRICE_SPIKE", F.col("incidents"))).alias("off_market_incidents"),
     )
     ledger_side = ledger.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count_distinct("violation_id").alias("ledger_findings"),

@@ -104,11 +104,15 @@ def pairs_from_legs(legs: DataFrame, window_us: int) -> DataFrame:
     )
 
 
+def legs_of(fills: DataFrame) -> DataFrame:
+    """The pairable legs of ``fills``, with account, symbol and side taken as they are."""
+    return _legs(fills, F.col("account_id"), F.col("symbol"), F.col("side"))
+
+
 def wash_pairs_with_gap(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
     """Pairs plus their exact gap in microseconds (``gap_us``)."""
     window_us = window_micros(window_seconds)
-    legs = _legs(fills, F.col("account_id"), F.col("symbol"), F.col("side"))
-    return pairs_from_legs(legs, window_us)
+    return pairs_from_legs(legs_of(fills), window_us)
 
 
 def wash_trade_pairs(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
@@ -159,113 +163,6 @@ def wash_trade_incidents(fills: DataFrame, window_seconds: float = 10.0) -> Data
     return incidents_from_pairs(wash_pairs_with_gap(fills, window_seconds))
 
 
-# Windows compared by the window-sensitivity report, in seconds.
-SENSITIVITY_WINDOWS = (0.0, 1.0, 2.5, 5.0, 10.0, 30.0, 60.0)
-
-
-def wash_pairs_by_window(fills: DataFrame, windows=SENSITIVITY_WINDOWS) -> DataFrame:
-    """Pair counts for several windows from one join at the widest window.
-
-    Pairs within a narrower window are a subset of those within the widest, so
-    one bucketed join at the largest window and one aggregate of conditional
-    counts answer every window.
-    """
-    windows = sorted(float(w) for w in windows)
-    widest = wash_pairs_with_gap(fills, windows[-1])
-    counts = widest.agg(
-        *[F.count(F.when(F.col("gap_us") <= F.lit(window_micros(w)), 1)).alias(f"w{i}") for i, w in enumerate(windows)]
-    )
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(w).alias("window_seconds"), F.col(f"w{i}").alias("pair_count")) for i, w in enumerate(windows)])
-    )
-    return counts.select(stacked.alias("r")).select("r.window_seconds", "r.pair_count")
-
-
-def top_wash_accounts(fills: DataFrame, window_seconds: float = 10.0, top: int = 10) -> DataFrame:
-    """The account-symbol pairs with the most wash pairs (ties by account, symbol)."""
-    ranked = (
-        wash_trade_pairs(fills, window_seconds)
-        .groupBy("account_id", "symbol")
-        .agg(
-            F.count(F.lit(1)).alias("pair_count"),
-            F.count_distinct("buy_trade_id").alias("buy_trades"),
-            F.count_distinct("sell_trade_id").alias("sell_trades"),
-        )
-        .orderBy(F.col("pair_count").desc(), F.col("account_id").asc(), F.col("symbol").asc())
-        .limit(top)
-    )
-    return ranked.select(
-        F.row_number().over(_rank_window()).cast("bigint").alias("rank"),
-        "account_id",
-        "symbol",
-        "pair_count",
-        "buy_trades",
-        "sell_trades",
-    )
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("pair_count").desc(), F.col("account_id").asc(), F.col("symbol").asc())
-
-
-def wash_pair_daily_counts(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
-    """Pairs, accounts and account-symbols per UTC date of the pair's earlier fill."""
-    from fillwatch.functions.timeutil import utc_date
-
-    pairs = wash_trade_pairs(fills, window_seconds)
-    return (
-        pairs.withColumn("pair_date", utc_date(F.least("buy_time", "sell_time")))
-        .groupBy("pair_date")
-        .agg(
-            F.count(F.lit(1)).alias("pair_count"),
-            F.count_distinct("account_id").alias("account_count"),
-            F.count_distinct("account_id", "symbol").alias("symbol_count"),
-        )
-    )
-
-
-def wash_episodes(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
-    """Connected chains of fills linked by wash pairs, one row per episode."""
-    from fillwatch.operators.graph import connected_components
-
-    pairs = wash_trade_pairs(fills, window_seconds).select(
-        "account_id", "symbol", "buy_trade_id", "sell_trade_id", "buy_time", "sell_time"
-    )
-
-    def node(trade: str) -> Column:
-        return F.concat_ws("\u0000", F.col("account_id"), F.col("symbol"), F.col(trade))
-
-    edges = pairs.select(node("buy_trade_id").alias("src"), node("sell_trade_id").alias("dst"))
-    components = connected_components(edges)
-    nodes = (
-        pairs.select("account_id", "symbol", F.col("buy_trade_id").alias("trade_id"), F.col("buy_time").alias("t"))
-        .unionByName(
-            pairs.select("account_id", "symbol", F.col("sell_trade_id").alias("trade_id"), F.col("sell_time").alias("t"))
-        )
-        .withColumn("node", F.concat_ws("\u0000", "account_id", "symbol", "trade_id"))
-    )
-    labelled = nodes.join(components, "node")
-    per_episode = labelled.groupBy("component").agg(
-        F.first("account_id").alias("account_id"),
-        F.first("symbol").alias("symbol"),
-        F.min("trade_id").alias("episode_id"),
-        F.count_distinct("trade_id").alias("trade_count"),
-        F.min("t").alias("first_time"),
-        F.max("t").alias("last_time"),
-    )
-    pair_counts = (
-        pairs.select(node("buy_trade_id").alias("node"), "buy_trade_id", "sell_trade_id")
-        .join(components, "node")
-        .groupBy("component")
-        .agg(F.count_distinct("buy_trade_id", "sell_trade_id").alias("pair_count"))
-    )
-    return per_episode.join(pair_counts, "component").select(
-        "account_id", "symbol", "episode_id", "trade_count", "pair_count", "first_time", "last_time"
-    )
-
-
 LINKED_PAIR_COLUMNS = [
     "group_id",
     "symbol",

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillwatch.functions.timeutil import date_of, timestamp_literal, utc_date, window_micros
-from fillwatch.operators import pricing, reconcile, wash
+from fillwatch.operators import pricing, reconcile, wash, wash_counts
 from fillwatch.operators.incidents import select_incidents
-from fillwatch.schemas import INCIDENT_COLUMNS
+from fillwatch.schemas import INCIDENT_COLUMNS, WASH_TRADE_DETECTED
 
 
 def _check_parameters(window_seconds: float, threshold: float) -> None:
@@ -31,10 +31,23 @@ def _check_parameters(window_seconds: float, threshold: float) -> None:
 def surveillance_incidents(orders: DataFrame, fills: DataFrame, window_seconds: float = 10.0, threshold: float = 0.10) -> DataFrame:
     """All incidents of one cycle: dropped fills, drift, wash trades, off-market prices."""
     _check_parameters(window_seconds, threshold)
-    recon = reconcile.reconciliation_incidents_from_totals(reconcile.order_totals(orders, fills))
     washes = wash.wash_trade_incidents(fills, window_seconds)
-    prices = pricing.off_market_incidents(orders, fills, threshold)
-    return select_incidents(recon).unionByName(select_incidents(washes)).unionByName(select_incidents(prices))
+    return _order_incidents(orders, fills, threshold).unionByName(select_incidents(washes))
+
+
+def _order_incidents(orders: DataFrame, fills: DataFrame, threshold: float) -> DataFrame:
+    """Incidents found by comparing orders with their fills."""
+    recon = reconcile.reconciliation_incidents_from_totals(reconcile.order_totals(orders, fills))
+    return select_incidents(recon).unionByName(select_incidents(pricing.off_market_incidents(orders, fills, threshold)))
+
+
+def incident_counts(orders: DataFrame, fills: DataFrame, window_seconds: float = 10.0, threshold: float = 0.10) -> DataFrame:
+    """Number of ``incidents`` of one cycle per account, symbol and type; wash pairs are counted, not listed."""
+    _check_parameters(window_seconds, threshold)
+    keys = ["account_id", "symbol", "incident_type"]
+    others = _order_incidents(orders, fills, threshold).groupBy(keys).agg(F.count("*").alias("incidents"))
+    washes = wash_counts.wash_pair_counts(fills, window_seconds).withColumn("incident_type", F.lit(WASH_TRADE_DETECTED))
+    return others.unionByName(washes.select(*keys, F.col("pair_count").alias("incidents")))
 
 
 def dated_incidents(orders: DataFrame, fills: DataFrame, window_seconds: float = 10.0, threshold: float = 0.10) -> DataFrame:

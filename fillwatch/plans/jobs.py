@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwatch.functions.timeutil import date_of, duration_micros, utc_date
-from fillwatch.operators import activity, ledger_views, pricing, reconcile, validate, wash
+from fillwatch.operators import activity, ledger_views, pricing, reconcile, validate, wash, wash_counts
 from fillwatch.plans import cycle, ledger, runs
 from fillwatch.session import work_dir
 from fillwatch.sources import feed as feed_ops
@@ -174,19 +174,19 @@ def wash_trade_pairs_normalized(spark: SparkSession, tables_dir: str, window_sec
 
 
 def wash_pairs_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wash.wash_pairs_by_window(load_fills(spark, tables_dir))
+    return wash_counts.wash_pairs_by_window(load_fills(spark, tables_dir))
 
 
 def top_wash_accounts(spark: SparkSession, tables_dir: str, window_seconds: float = 10.0) -> DataFrame:
-    return wash.top_wash_accounts(load_fills(spark, tables_dir), window_seconds)
+    return wash_counts.top_wash_accounts(load_fills(spark, tables_dir), window_seconds)
 
 
 def wash_episodes(spark: SparkSession, tables_dir: str, window_seconds: float = 10.0) -> DataFrame:
-    return wash.wash_episodes(load_fills(spark, tables_dir), window_seconds)
+    return wash_counts.wash_episodes(load_fills(spark, tables_dir), window_seconds)
 
 
 def wash_pair_daily_counts(spark: SparkSession, tables_dir: str, window_seconds: float = 10.0) -> DataFrame:
-    return wash.wash_pair_daily_counts(load_fills(spark, tables_dir), window_seconds)
+    return wash_counts.wash_pair_daily_counts(load_fills(spark, tables_dir), window_seconds)
 
 
 # -- prices ------------------------------------------------------------------------
@@ -274,25 +274,27 @@ def daily_surveillance_run(spark: SparkSession, tables_dir: str, trade_date="202
     return cycle.daily_surveillance_run(orders, fills, trade_date)
 
 
-def _incident_profile(incidents: DataFrame, key: str) -> DataFrame:
-    t = F.col("incident_type")
-    counts = incidents.groupBy(key).agg(
-        F.count(F.when(t == "DROPPED_FILL_BREAK", 1)).alias("dropped"),
-        F.count(F.when(t == "VOLUME_DRIFT_MISMATCH", 1)).alias("drift"),
-        F.count(F.when(t == "WASH_TRADE_DETECTED", 1)).alias("wash"),
-        F.count(F.when(t == "OFF_MARKET_PRICE_SPIKE", 1)).alias("off_market"),
+def _incident_profile(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+    def number(incident_type: str):
+        return F.sum(F.when(F.col("incident_type") == incident_type, F.col("incidents")).otherwise(0))
+
+    counts = cycle.incident_counts(*_inputs(spark, tables_dir)).groupBy(key).agg(
+        number("DROPPED_FILL_BREAK").alias("dropped"),
+        number("VOLUME_DRIFT_MISMATCH").alias("drift"),
+        number("WASH_TRADE_DETECTED").alias("wash"),
+        number("OFF_MARKET_PRICE_SPIKE").alias("off_market"),
     )
     return counts.withColumn("total", F.col("dropped") + F.col("drift") + F.col("wash") + F.col("off_market"))
 
 
 def symbol_incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: counts of each incident type from a fresh cycle."""
-    return _incident_profile(surveillance_incidents(spark, tables_dir), "symbol")
+    return _incident_profile(spark, tables_dir, "symbol")
 
 
 def account_incident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: counts of each incident type from a fresh cycle."""
-    return _incident_profile(surveillance_incidents(spark, tables_dir), "account_id")
+    return _incident_profile(spark, tables_dir, "account_id")
 
 
 def _seeded_ledger(spark: SparkSession, tables_dir: str, purpose: str) -> ledger.LedgerStore:
@@ -480,6 +482,6 @@ def account_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5)
 
     orders, fills = _inputs(spark, tables_dir)
     profiles = models.account_profiles(
-        orders, fills, load_audit_ledger(spark, tables_dir), cycle.surveillance_incidents(orders, fills)
+        orders, fills, load_audit_ledger(spark, tables_dir), cycle.incident_counts(orders, fills)
     )
     return models.account_behavior_clusters(profiles, k)

@@ -65,7 +65,7 @@ def test_planted_account_groups_fall_into_different_clusters(spark):
                 fill_rows.append((f"T{oid}", oid, f"BUSY{a}", f"S{i % 9}", "SELL", 50000, 500.0, 50000 + a * 5000 + i * 30))
     o, f = orders(spark, order_rows), fills(spark, fill_rows)
     empty_ledger = spark.createDataFrame([], "violation_id bigint, account_id string, run_id string")
-    empty_incidents = spark.createDataFrame([], "account_id string, incident_type string")
+    empty_incidents = spark.createDataFrame([], "account_id string, incident_type string, incidents bigint")
     profiles = models.account_profiles(o, f, empty_ledger, empty_incidents)
     clusters = {r["account_id"]: r["cluster"] for r in models.account_behavior_clusters(profiles, k=2).collect()}
     quiet = {clusters[f"QUIET{a}"] for a in range(6)}
