@@ -25,36 +25,50 @@ from fillwatch.llm.texts import WordHasher, documents, held_in_worker, mix64
 from fillwatch.session import work_dir
 
 SAMPLES = 64
-_TERM_BITS = 16  # terms are told apart by so many bits of their hash
+_BLOCK = 128  # terms sampled at once, to bound memory
 _EMPTY = np.zeros(SAMPLES, np.uint16)
 
 
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers that grow with the hashes."""
+    return -np.log1p(-((hashes >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52)
+
+
 class WeightedSampler:
-    """Samples of weighted terms.  The gamma and uniform draws of all terms are tabulated once."""
+    """Samples of weighted terms, given by 64-bit hashes.
+
+    Ioffe's draws for a term and sample are a rate r and a value c, both
+    gamma(2, 1), and a uniform shift b.  They are made from three independent
+    exponential numbers x, y and z: c = x + y, r = log(c / x) + z and
+    b = z / r.  The term's value at level t is then log(x) - r * t, and the
+    least one is taken.  A term of weight 1 is at level 0 and needs x alone,
+    which grows with one hash of the term and the sample.
+    """
 
     def __init__(self, seed: int = 17):
-        draws, shape = np.random.default_rng(seed), (1 << _TERM_BITS, SAMPLES)
-        self._rate = draws.gamma(2, 1, shape).astype(np.float32)
-        self._shift = draws.random(shape, np.float32)
-        log_value = np.log(draws.gamma(2, 1, shape)).astype(np.float32)
-        # For a term at level t the sample's value is log_value - rate * (t - shift) - rate; the least one is taken.
-        self._at_zero = log_value + self._rate * (self._shift - 1)
+        self._salts = np.random.default_rng(seed).integers(0, 2**64, (SAMPLES, 1), np.uint64)
 
     def __call__(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One 16-bit code of term and level per sample."""
         if not len(terms):
             return _EMPTY
-        values = self._at_zero[terms]
-        levels = np.zeros(values.shape, np.int32)
+        # At level 0 first: a term at a higher level has a lesser value there, so it is still found below.
+        picked = np.min([mix64(terms[i:i + _BLOCK] + self._salts).min(1) for i in range(0, len(terms), _BLOCK)], 0)
+        least, levels, sample = np.log(_exponential(picked)), np.zeros(SAMPLES, np.uint64), np.arange(SAMPLES)
         heavy = np.flatnonzero(weights > 1)
-        if len(heavy):
-            rate, shift = self._rate[terms[heavy]], self._shift[terms[heavy]]
-            level = np.floor(np.log(weights[heavy]).astype(np.float32)[:, None] / rate + shift)
-            values[heavy] -= rate * level
-            levels[heavy] = level
-        best, sample = values.argmin(0), np.arange(SAMPLES)
-        picked = terms[best].astype(np.uint64) << np.uint64(32) | levels[best, sample].astype(np.uint64)
-        return (mix64(picked + np.uint64(1)) >> np.uint64(48)).astype(np.uint16)
+        for i in range(0, len(heavy), _BLOCK):
+            block = heavy[i:i + _BLOCK]
+            hashes = mix64(terms[block] + self._salts)
+            x, y, z = (_exponential(h) for h in (hashes, mix64(hashes + np.uint64(1)), mix64(hashes + np.uint64(2))))
+            rate = np.log1p(y / x) + z
+            level = np.floor((np.log(weights[block]) + z) / rate)
+            values = np.log(x) - rate * level
+            best = values.argmin(1)
+            lesser = values[sample, best] < least
+            least = np.where(lesser, values[sample, best], least)
+            picked = np.where(lesser, hashes[sample, best], picked)
+            levels = np.where(lesser, level[sample, best].astype(np.uint64), levels)
+        return (mix64(picked + mix64(levels)) >> np.uint64(48)).astype(np.uint16)
 
 
 class Fingerprinter:
@@ -67,8 +81,8 @@ class Fingerprinter:
         found = []
         for words in self._hashes(texts):
             pairs = mix64(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else words
-            terms, counts = np.unique(pairs >> np.uint64(64 - _TERM_BITS), return_counts=True)
-            found.append(self._sampler(terms.astype(np.int64), counts))
+            terms, counts = np.unique(pairs, return_counts=True)
+            found.append(self._sampler(terms, counts))
         return found
 
 

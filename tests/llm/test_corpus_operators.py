@@ -216,6 +216,19 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert fingerprints.fingerprint_with_edits(empty(spark)).count() == 0
 
 
+def test_fingerprints_of_long_texts():
+    """Long texts without a common word pair are unlike; those with a half in common are half alike, whatever the counts."""
+    fingerprints_of = fingerprints.Fingerprinter()
+    unlike = fingerprints_of([" ".join(f"{side}{i}" for i in range(100_000)) for side in "ab"])
+    assert fingerprints.likeness(*unlike) < 0.05
+    sampler, random_state, found = fingerprints.WeightedSampler(), np.random.default_rng(3), []
+    for _ in range(200):
+        terms = random_state.integers(0, 2**64, 50, np.uint64)
+        a, b = random_state.integers(1, 9, (2, 50))
+        found.append(fingerprints.likeness(sampler(terms, a), sampler(terms, b)) - np.minimum(a, b).sum() / np.maximum(a, b).sum())
+    assert abs(np.mean(found)) < 0.015 and np.std(found) < 0.08
+
+
 def test_network_gradients_match_differences():
     random_state = np.random.default_rng(7)
     model = toxicity.ToxicityModel()
