@@ -60,14 +60,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``labelled(doc_id, text, lang)``; rows without a language or text are passed over.
 
-    The model is fitted on a bounded sample: about ``max_docs`` documents
-    chosen by a hash of their id (all of them, if there are no more), and each
+    The model is fitted on a bounded sample: about ``max_docs`` documents of
+    each language, chosen by a hash of their id (all of them, if there are no
+    more, so that rare languages are learned from large tables too), and each
     language's ``max_words`` most frequent words and ``max_grams`` most
     frequent n-grams of each length.
     """
-    usable = labelled.where("lang is not null and text is not null")
-    share = min(1.0, max_docs / max(1, usable.select("doc_id").count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    usable = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    shares = usable.groupBy("lang").agg((max_docs / F.count("*")).alias("share"))
+    sample = usable.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
     counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
     top = counted.selectExpr("*", "row_number() over (partition by lang order by n desc, word) as place").where(F.col("place") <= max_words)

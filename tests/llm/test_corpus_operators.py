@@ -138,6 +138,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    rows = [(i, "bala bolo", "xx") for i in range(3000)] + [(3000 + i, "krsk trsk", "yy") for i in range(4)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_docs=20)
+    assert model.languages == ["xx", "yy"] and "krsk" in model.words
+
+
 def brute_groups(docs, size):
     """Smallest linked id by comparing all pairs."""
     sets = {}
