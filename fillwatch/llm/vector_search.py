@@ -102,9 +102,9 @@ def top_by_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 10, ro
         at, lists = None, None
         for batch in batches:
             for row in batch.to_pylist():
-                if row["ids"] != at:  # the queries of one block of vectors follow each other
-                    at = row["ids"]
-                    lists = SortedLists(np.frombuffer(at, np.int64), np.frombuffer(row["vectors"], np.int64).reshape(-1, row["dims"]))
+                if (row["ids"], row["vectors"]) != at:  # the queries of one block of vectors follow each other
+                    at = row["ids"], row["vectors"]
+                    lists = SortedLists(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int64).reshape(-1, row["dims"]))
                 found = [
                     (query_id, *hit)
                     for query_id, query in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), np.frombuffer(row["queries"], np.int64).reshape(-1, row["dims"]))

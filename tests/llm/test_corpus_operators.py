@@ -123,6 +123,14 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_by_inner_product(table.where("false"), table).count() == 0
 
 
+def test_search_tells_blocks_with_equal_ids_apart(spark):
+    rows = [(i, [sign * i, 1]) for sign in (1, -1) for i in range(1, 9)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "vec_id long, vector array<long>")
+    asked = spark.createDataFrame([(0, [1, 0])], "vec_id long, vector array<long>")
+    found = vector_search.top_by_inner_product(asked, table, k=16).collect()
+    assert sorted(r.score for r in found) == sorted(v[0] for _, v in rows)
+
+
 def test_languages_of_held_out_texts(spark):
     random.seed(3)
     words = {"xx": ["bala", "bolo", "bili", "balo"], "yy": ["krsk", "trsk", "krst", "drst"]}
