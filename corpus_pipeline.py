@@ -38,13 +38,22 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each ``doc_id``; rows without an id stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    copies, repeated = stored(copies.distinct(), "copies"), stored(repeated, "repeated-ids")
-    once = docs.join(copies.union(repeated), "doc_id", "left_anti")
-    first_of_many = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return once.unionByName(first_of_many).select(docs.columns)
+    """Keep one document of each group of near duplicates; rows without an id stay.
+
+    Rows that share an id are documents each if their texts differ, and one if
+    they do not.  Of a group, the document with the smallest id is kept.
+    """
+    digest = F.coalesce(F.sha2("text", 256), F.lit(""))
+    whole = docs.where("doc_id is not null").select(F.struct("*").alias("document"), "doc_id", "text", digest.alias("digest"))
+    distinct = whole.groupBy("doc_id", "digest").agg(F.count("*").alias("rows"))
+    # Numbers in the order of the ids, one for each pair of id and text.
+    numbers = distinct.repartitionByRange("doc_id", "digest").sortWithinPartitions("doc_id", "digest").withColumn("number", F.monotonically_increasing_id())
+    numbered = stored(whole.join(stored(numbers, "numbers"), ["doc_id", "digest"]).select("number", "rows", "document"), "numbered")
+    found = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "document.text"))
+    copies = stored(found.where("not kept").select(F.col("doc_id").alias("number")).distinct(), "copies")
+    left = numbered.join(copies, "number", "left_anti")
+    once = left.where("rows = 1").unionByName(left.where("rows > 1").dropDuplicates(["number"]))
+    return once.select("document.*").unionByName(docs.where("doc_id is null"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
