@@ -32,10 +32,10 @@ def surveillance_incidents(orders: DataFrame, fills: DataFrame, window_seconds:
     """All incidents of one cycle: dropped fills, drift, wash trades, off-market prices."""
     _check_parameters(window_seconds, threshold)
     washes = wash.wash_trade_incidents(fills, window_seconds)
-    return _order_incidents(orders, fills, threshold).unionByName(select_incidents(washes))
+    return order_incidents(orders, fills, threshold).unionByName(select_incidents(washes))
 
 
-def _order_incidents(orders: DataFrame, fills: DataFrame, threshold: float) -> DataFrame:
+def order_incidents(orders: DataFrame, fills: DataFrame, threshold: float) -> DataFrame:
     """Incidents found by comparing orders with their fills."""
     recon = reconcile.reconciliation_incidents_from_totals(reconcile.order_totals(orders, fills))
     return select_incidents(recon).unionByName(select_incidents(pricing.off_market_incidents(orders, fills, threshold)))
@@ -45,7 +45,7 @@ def incident_counts(orders: DataFrame, fills: DataFrame, window_seconds: float =
     """Number of ``incidents`` of one cycle per account, symbol and type; wash pairs are counted, not listed."""
     _check_parameters(window_seconds, threshold)
     keys = ["account_id", "symbol", "incident_type"]
-    others = _order_incidents(orders, fills, threshold).groupBy(keys).agg(F.count("*").alias("incidents"))
+    others = order_incidents(orders, fills, threshold).groupBy(keys).agg(F.count("*").alias("incidents"))
     washes = wash_counts.wash_pair_counts(fills, window_seconds).withColumn("incident_type", F.lit(WASH_TRADE_DETECTED))
     return others.unionByName(washes.select(*keys, F.col("pair_count").alias("incidents")))
 

@@ -2,8 +2,8 @@
 
 Every function takes ``(spark, tables_dir)`` plus keyword parameters with
 working defaults, so a scheduler or notebook can run any job by name.  The
-tables are ``parent_orders``, ``fills``, ``fill_feed`` and ``audit_ledger``,
-stored as ``<tables_dir>/<name>.parquet``.
+tables are ``parent_orders``, ``fills``, ``fill_feed``, ``audit_ledger`` and
+``order_updates``, stored as ``<tables_dir>/<name>.parquet``.
 
 Jobs that write (ledger runs, ingests, merges) work on stores created under the
 session's shared work folder and seeded from the stored tables, which are never
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwatch.functions.timeutil import date_of, duration_micros, utc_date
-from fillwatch.operators import activity, ledger_views, pricing, reconcile, validate, wash, wash_counts
-from fillwatch.plans import cycle, ledger, runs
+from fillwatch.operators import activity, ledger_views, order_log, pricing, reconcile, spoofing, validate, wash, wash_counts
+from fillwatch.plans import cycle, ledger, revisions, runs, seals, trade_store
 from fillwatch.session import work_dir
 from fillwatch.sources import feed as feed_ops
-from fillwatch.sources.tables import load_audit_ledger, load_fills, load_parent_orders, load_raw_feed
+from fillwatch.sources.tables import load_audit_ledger, load_fills, load_order_updates, load_parent_orders, load_raw_feed
 
 DAILY_RUN_TIME = dt.time(21, 30)
 FEED_RUN_TIME = dt.time(22, 0)
@@ -218,6 +218,24 @@ def approx_deviation_quantiles_by_symbol(spark: SparkSession, tables_dir: str) -
     return pricing.approx_deviation_quantiles_by_symbol(*_inputs(spark, tables_dir))
 
 
+# -- order log ---------------------------------------------------------------------
+
+
+def fills_outside_order_terms(spark: SparkSession, tables_dir: str, threshold: float = 0.10) -> DataFrame:
+    """Fills before placement, after cancellation, above the quantity or away from the limit then in force."""
+    return order_log.fills_outside_order_terms(load_order_updates(spark, tables_dir), load_fills(spark, tables_dir), threshold)
+
+
+def order_amendment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct quantities and limits of every amended order, in sequence."""
+    return order_log.order_amendment_history(load_order_updates(spark, tables_dir), load_parent_orders(spark, tables_dir))
+
+
+def spoofing_alerts(spark: SparkSession, tables_dir: str, window_seconds: float = 10.0) -> DataFrame:
+    """Unfilled orders cancelled right after their account traded the other side."""
+    return spoofing.spoofing_alerts(load_order_updates(spark, tables_dir), load_fills(spark, tables_dir), window_seconds)
+
+
 # -- activity ----------------------------------------------------------------------
 
 
@@ -274,6 +292,18 @@ def daily_surveillance_run(spark: SparkSession, tables_dir: str, trade_date="202
     return cycle.daily_surveillance_run(orders, fills, trade_date)
 
 
+def incident_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that the fill feed's late and corrected messages clear and raise."""
+    return revisions.incident_revisions(*_inputs(spark, tables_dir), load_raw_feed(spark, tables_dir))
+
+
+def committed_trade_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit the trades that pass every check to a trade store; return all trades with what holds them back."""
+    store = trade_store.TradeStore(spark, work_dir(spark, "trade-store"))
+    store.commit(trade_store.judged_trades(*_inputs(spark, tables_dir)))
+    return store.read()
+
+
 def _incident_profile(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     def number(incident_type: str):
         return F.sum(F.when(F.col("incident_type") == incident_type, F.col("incidents")).otherwise(0))
@@ -391,6 +421,13 @@ def ledger_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_views.ledger_run_summary(load_audit_ledger(spark, tables_dir))
 
 
+def ledger_seal(spark: SparkSession, tables_dir: str, sealing: str = "first") -> DataFrame:
+    """Seal every ledger run in a new seal store; return the stored seals."""
+    store = seals.SealStore(spark, work_dir(spark, "ledger-seals"))
+    store.seal(load_audit_ledger(spark, tables_dir), sealing)
+    return store.read()
+
+
 def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite a ledger store seeded from audit_ledger without rows written twice."""
     store = _seeded_ledger(spark, tables_dir, "ledger")

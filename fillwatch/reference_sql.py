@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file beside a module restates one job's result in plain
 SQL over views named after the stored tables (``parent_orders``, ``fills``,
-``fill_feed``, ``audit_ledger``).  The SQL follows the rules directly, e.g.
+``fill_feed``, ``audit_ledger``, ``order_updates``).  The SQL follows the rules directly, e.g.
 the wash check as a plain self-join and percentiles by window ranks, so it
 checks the distributed plans independently.  Jobs with parameters are stated
 for their default parameters.

@@ -36,6 +36,25 @@ FILL_SCHEMA = T.StructType(
     ]
 )
 
+# The order desk's log; quantity and limit are set by NEW and AMEND, the routing columns by NEW.
+ORDER_UPDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("update_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("update_type", T.StringType()),
+        T.StructField("update_time", T.TimestampType()),
+        T.StructField("account_id", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("side", T.StringType()),
+        T.StructField("order_quantity", T.LongType()),
+        T.StructField("limit_price", PRICE),
+        T.StructField("venue", T.StringType()),
+        T.StructField("order_type", T.StringType()),
+        T.StructField("time_in_force", T.StringType()),
+        T.StructField("route", T.StringType()),
+    ]
+)
+
 # Raw gateway messages: every trade field is still text.
 FEED_SCHEMA = T.StructType(
     [

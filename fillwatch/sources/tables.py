@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fillwatch.schemas import FEED_SCHEMA, FILL_SCHEMA, LEDGER_SCHEMA, ORDER_SCHEMA
+from fillwatch.schemas import FEED_SCHEMA, FILL_SCHEMA, LEDGER_SCHEMA, ORDER_SCHEMA, ORDER_UPDATE_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -60,3 +60,8 @@ def load_raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored audit ledger in the ten-column ledger schema."""
     return conform(read_table(spark, tables_dir, "audit_ledger"), LEDGER_SCHEMA, "audit_ledger")
+
+
+def load_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order desk's log of placements, amendments and cancellations."""
+    return conform(read_table(spark, tables_dir, "order_updates"), ORDER_UPDATE_SCHEMA, "order_updates")

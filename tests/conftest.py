@@ -12,7 +12,7 @@ import pytest
 
 from fillwatch.session import build_session
 
-TABLES = ("parent_orders", "fills", "fill_feed", "audit_ledger")
+TABLES = ("parent_orders", "fills", "fill_feed", "audit_ledger", "order_updates")
 
 
 def data_root() -> str:
