@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fillwatch.llm.components import stored
 from fillwatch.llm.texts import documents
 from fillwatch.session import work_dir
 
@@ -57,7 +58,8 @@ def read_shards(spark: SparkSession, folder: str, schema: T.StructType | None =
     rows = reader.parquet(folder).select("record", "shard", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = rows.groupBy("shard", "file").agg(F.count("*").alias("rows"))
     before = F.coalesce(F.sum("rows").over(Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = files.select("file", before.alias("start"))
+    # Stored, so that the planner knows its size and need not shuffle the records to join it.
+    starts = stored(files.select("file", before.alias("start")), "shard-files")
     return rows.join(starts, "file").select("record", "shard", (F.col("start") + F.col("row")).alias("slot"))
 
 
