@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fillwatch.functions.timeutil import date_of, utc_timestamp
+from fillwatch.functions.timeutil import date_of, utc_date, utc_timestamp
 from fillwatch.operators import reconcile, validate
 from fillwatch.operators.ordering import with_global_position
 from fillwatch.plans.cycle import daily_surveillance_run, dated_incidents, surveillance_incidents
@@ -259,7 +259,9 @@ DELTA_SCHEMA = T.StructType(
     ]
 )
 
-APPLIED_SCHEMA = T.StructType(list(FILL_SCHEMA.fields) + [T.StructField("batch_id", T.StringType())])
+APPLIED_SCHEMA = T.StructType(
+    list(FILL_SCHEMA.fields) + [T.StructField("executed_on", T.DateType()), T.StructField("batch_id", T.StringType())]
+)
 
 
 class ReconciliationState:
@@ -268,8 +270,10 @@ class ReconciliationState:
     ``state`` holds one row per order with its first total, ``applied`` every
     fill row already counted and ``deltas`` what each batch changes per order,
     both with one partition per batch.  A merge records the batch's new rows,
-    then their delta; totals are summed on reading.  So a merge writes only the
-    orders it touches, a restart between the two steps finishes it, and a batch
+    then their delta; totals are summed on reading.  Applied fills are filed by
+    execution date, which repeated rows share, so a batch is compared with the
+    dates it touches alone.  So a merge reads and writes little more than what
+    it changes, a restart between the two steps finishes it, and a batch
     merged before changes nothing, however many came after it.
     """
 
@@ -277,18 +281,29 @@ class ReconciliationState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = VersionedTable(spark, f"{self.root}/state", STATE_SCHEMA, "applied_batch")
-        self.applied = VersionedTable(spark, f"{self.root}/applied", APPLIED_SCHEMA, "batch_id")
+        self.applied = VersionedTable(spark, f"{self.root}/applied", APPLIED_SCHEMA, "batch_id", filed_by="executed_on")
         self.deltas = VersionedTable(spark, f"{self.root}/deltas", DELTA_SCHEMA, "batch_id")
 
     def build(self, orders: DataFrame, fills: DataFrame, batch_id: str = "initial") -> None:
         """Initial state from all orders and a first set of fills."""
         if self.state.current_path() is not None:
             return
-        rows = fills.select(*FILL_COLUMNS).distinct()
-        self.applied.append_partition(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._apply(fills.select(*FILL_COLUMNS).distinct(), batch_id)
         totals = reconcile.order_totals(orders, self.applied.read_partition(batch_id).select(*FILL_COLUMNS))
         self.state.replace(totals.withColumn("applied_batch", F.lit(batch_id)))
 
+    def _apply(self, rows: DataFrame, batch_id: str) -> None:
+        dated = rows.withColumn("executed_on", utc_date(F.col("execution_timestamp")))
+        self.applied.append_partition(dated.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def applied_near(self, batch: DataFrame) -> DataFrame:
+        """The fills counted so far on the execution dates of ``batch`` (no date being one of them)."""
+        days = [row[0] for row in batch.select(utc_date(F.col("execution_timestamp"))).distinct().collect()]
+        same_day = F.col("executed_on").isin([day for day in days if day is not None])
+        if None in days:
+            same_day = same_day | F.col("executed_on").isNull()
+        return self.applied.read().where(same_day).select(*FILL_COLUMNS)
+
     def read_totals(self) -> DataFrame:
         changes = self.deltas.read().groupBy("order_id").agg(
             F.sum("executed_quantity").alias("_sum"), F.sum("priced_fills").alias("_priced"))
@@ -303,10 +318,10 @@ class ReconciliationState:
         if self.deltas.has_partition(batch_id) or self.state.has_partition(batch_id):
             return
         if not self.applied.has_partition(batch_id):
-            known = self.applied.read().select(*FILL_COLUMNS)
+            known = self.applied_near(batch)
             condition = [batch[c].eqNullSafe(known[c]) for c in FILL_COLUMNS]
             fresh = batch.select(*FILL_COLUMNS).distinct().join(known, condition, "left_anti")
-            self.applied.append_partition(fresh.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self._apply(fresh, batch_id)
         changes = reconcile.fill_totals(self.applied.read_partition(batch_id).select(*FILL_COLUMNS))
         self.deltas.append_partition(
             changes.select(

@@ -13,6 +13,9 @@ nothing.  A replacement writes a complete new version and commits it with its
 marker, so a stop half-way leaves the previous version in force.  Leftovers of
 interrupted writes are never read.
 
+Within a partition, rows can be filed by one more column (``filed_by``), so that
+readers who filter on it open only the folders they need.
+
 A table may sit on a read-only *base* (an existing table it starts from):
 appended partitions are read together with the base, so starting a store
 never copies the base; the first replacement writes a complete version and
@@ -47,12 +50,14 @@ class VersionedTable:
     """A Parquet table partitioned by one text column, versioned for atomic changes."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: T.StructType, partition_column: str, base: DataFrame | None = None
+        self, spark: SparkSession, root: str, schema: T.StructType, partition_column: str, base: DataFrame | None = None,
+        filed_by: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_column = partition_column
+        self.folders = [partition_column] if filed_by is None else [partition_column, filed_by]
         self.base = None if base is None else base.select(*schema.fieldNames())
         if partition_column not in schema.fieldNames():
             raise ValueError(f"{partition_column} is not a column of the schema")
@@ -86,8 +91,8 @@ class VersionedTable:
     def _read_version(self, path: str | None) -> DataFrame:
         if path is None or not any(n.startswith(f"{self.partition_column}=") for n in files.list_names(self.spark, path)):
             return self.spark.createDataFrame([], self.schema)
-        data_columns = [f for f in self.schema.fields if f.name != self.partition_column]
-        read_schema = T.StructType(data_columns + [self.schema[self.partition_column]])
+        data_columns = [f for f in self.schema.fields if f.name not in self.folders]
+        read_schema = T.StructType(data_columns + [self.schema[name] for name in self.folders])
         df = self.spark.read.schema(read_schema).option("basePath", path).parquet(path)
         return df.select(*self.schema.fieldNames())
 
@@ -137,7 +142,7 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as a complete new version and commit it."""
         target = self._next_version_path()
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(self.partition_column).parquet(target)
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(*self.folders).parquet(target)
         files.write_text(self.spark, f"{target}/{COMMIT_MARKER}", COMPLETE + "\n")
         return target
 
@@ -152,7 +157,10 @@ class VersionedTable:
     def stage(self, df: DataFrame) -> str:
         """Write the data columns of one partition to a fresh staging folder."""
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.drop(self.partition_column).write.mode("errorifexists").parquet(staging)
+        rows = df.drop(self.partition_column)
+        if self.folders[1:]:  # one folder's rows come together, in as many files as their size asks for
+            rows = rows.hint("rebalance", *self.folders[1:])
+        rows.write.mode("errorifexists").partitionBy(*self.folders[1:]).parquet(staging)
         return staging
 
     def publish(self, staging: str, value: str) -> bool:

@@ -53,11 +53,25 @@ def test_a_merge_stopped_halfway_is_finished(spark, tmp_path):
     state = runs.ReconciliationState(spark, str(tmp_path / "state"))
     state.build(spark.createDataFrame([order()], ORDER_SCHEMA), spark.createDataFrame([fill("T1")], FILL_SCHEMA))
     batch = spark.createDataFrame([fill("T2")], FILL_SCHEMA)
-    state.applied.append_partition(batch.withColumn("batch_id", F.lit("a")), "a")
+    state._apply(batch, "a")
     state.merge(batch, "a")
     assert state.read_totals().first().total_executed_quantity == 20
 
 
+def test_a_merge_reads_only_the_dates_of_its_batch(spark, tmp_path):
+    state = runs.ReconciliationState(spark, str(tmp_path / "state"))
+    day = 24 * 60
+    undated = ("T9", "O1", "A", "X", "BUY", 1, Decimal("10.00"), None)
+    first = spark.createDataFrame([fill(f"T{i}", minutes=i * day) for i in range(5)] + [undated], FILL_SCHEMA)
+    state.build(spark.createDataFrame([order()], ORDER_SCHEMA), first)
+    repeats = [fill("T3", minutes=3 * day), undated]
+    near = state.applied_near(spark.createDataFrame(repeats, FILL_SCHEMA))
+    assert near.select(F.input_file_name()).distinct().count() == 2 and {r.trade_id for r in near.collect()} == {"T3", "T9"}
+    assert [r.trade_id for r in state.applied_near(first.where("trade_id = 'T1'")).collect()] == ["T1"]
+    state.merge(spark.createDataFrame([*repeats, fill("T10", quantity=7, minutes=3 * day)], FILL_SCHEMA), "b")
+    assert state.read_totals().first().total_executed_quantity == 58
+
+
 @pytest.mark.parametrize("minutes", [1, 3 * 24 * 60])
 def test_streams_stay_open_to_later_files(spark, tmp_path, minutes):
     folder, orders = str(tmp_path / "fills"), str(tmp_path / "orders")
