@@ -45,15 +45,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a folder to a new place."""
-    fs, src = _fs_path(spark, source)
-    to_fs, dst = _fs_path(spark, target)
-    to_fs.mkdirs(dst.getParent())
-    jvm = spark.sparkContext._jvm
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, src, to_fs, dst, False, spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when absent)."""
     fs, hpath = _fs_path(spark, path)
