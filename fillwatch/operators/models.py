@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +22,20 @@ from pyspark.sql import functions as F
 from fillwatch.functions.timeutil import utc_date
 from fillwatch.operators import reconcile
 from fillwatch.schemas import FILL_COLUMNS
+from fillwatch.session import work_dir
 
 # Scale factor that turns a median absolute deviation into a standard deviation
 # for normally distributed data.
 MAD_TO_SIGMA = 1.4826
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several statistics read to the shared work folder, so that they are computed once."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _robust_stats(df: DataFrame, key: str, value: str, prefix: str) -> DataFrame:
     """Per key: median and MAD-based spread of ``value`` (two sketch passes)."""
     medians = df.groupBy(key).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{prefix}_median"))
@@ -61,14 +69,14 @@ def fill_anomaly_scores(orders: DataFrame, fills: DataFrame) -> DataFrame:
         F.min("order_timestamp").alias("placed_at")
     )
     seconds_of_day = (F.unix_micros("execution_timestamp") % F.lit(86_400_000_000)) / F.lit(1e6)
-    features = rows.join(placed, "order_id", "left").select(
+    features = _stored(rows.join(placed, "order_id", "left").select(
         *FILL_COLUMNS,
         F.when(F.col("execution_price") > 0, F.log(F.col("execution_price").cast("double"))).alias("log_price"),
         F.when(F.col("executed_quantity") > 0, F.log(F.col("executed_quantity").cast("double"))).alias("log_size"),
         F.coalesce(
             (F.unix_micros("execution_timestamp") - F.unix_micros("placed_at")) / F.lit(1e6), seconds_of_day
         ).alias("delay"),
-    )
+    ), "fill-features")
     by_symbol = _robust_stats(features.where(F.col("log_price").isNotNull()), "symbol", "log_price", "p")
     by_account_size = _robust_stats(features.where(F.col("log_size").isNotNull()), "account_id", "log_size", "s")
     by_account_time = _robust_stats(features.where(F.col("delay").isNotNull()), "account_id", "delay", "t")
@@ -100,16 +108,40 @@ def order_outcomes(orders: DataFrame, fills: DataFrame) -> DataFrame:
     return totals.withColumn("dropped", (F.col("total_executed_quantity") == 0).cast("double"))
 
 
-def _risk_features(df: DataFrame, account_rates: DataFrame, symbol_rates: DataFrame, prior: float) -> DataFrame:
-    q = F.col("order_quantity")
+ROUTING = ("venue", "order_type", "time_in_force", "route")
+
+
+def order_routing(updates: DataFrame) -> DataFrame:
+    """How each order was first placed, by the order desk's log: its :data:`ROUTING` columns, one row per order."""
+    how = F.struct(F.col("update_time").isNull().alias("undated"), "update_time", "update_id", *ROUTING)
+    first = updates.where(F.col("update_type") == "NEW").groupBy("order_id").agg(F.min(how).alias("first"))
+    return first.select("order_id", *[F.col(f"first.{name}").alias(name) for name in ROUTING])
+
+
+def _outcomes_by(train: DataFrame, key: str) -> DataFrame:
+    """Orders and dropped orders of the training dates per ``key``."""
+    return train.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("dropped").alias(f"{key}_drops"), F.count(F.lit(1)).alias(f"{key}_orders"))
+
+
+def _risk_features(df: DataFrame, outcomes: list[DataFrame], prior: float, smoothing: float, counted: bool) -> DataFrame:
+    """Features of orders.  If the orders are ``counted`` in ``outcomes`` themselves, each one's own outcome is taken out."""
+    q, own = F.col("order_quantity"), F.lit(int(counted))
+
+    def others(key: str) -> Column:
+        return F.coalesce(F.col(f"{key}_orders") - own, F.lit(0))
+
+    def rate(key: str) -> Column:
+        drops = F.coalesce(F.col(f"{key}_drops") - own * F.col("dropped"), F.lit(0.0))
+        return (drops + F.lit(smoothing * prior)) / (others(key) + F.lit(smoothing))
+
+    for table in outcomes:
+        df = df.join(table, table.columns[0], "left")
     return (
-        df.join(account_rates, "account_id", "left")
-        .join(symbol_rates, "symbol", "left")
-        .select(
+        df.fillna("unknown", subset=list(ROUTING)).select(
             "*",
-            F.coalesce(F.col("account_rate"), F.lit(prior)).alias("f_account_rate"),
-            F.coalesce(F.col("symbol_rate"), F.lit(prior)).alias("f_symbol_rate"),
-            F.log1p(F.coalesce(F.col("account_orders"), F.lit(0)).cast("double")).alias("f_account_activity"),
+            rate("account_id").alias("f_account_rate"),
+            rate("symbol").alias("f_symbol_rate"),
+            F.log1p(others("account_id").cast("double")).alias("f_account_activity"),
             F.when(q.isNull() | (q <= 0), 1.0).otherwise(0.0).alias("f_bad_quantity"),
             F.when(q > 0, F.log(q.cast("double"))).otherwise(0.0).alias("f_log_quantity"),
             F.when(F.col("limit_price") > 0, F.log(F.col("limit_price").cast("double"))).otherwise(0.0).alias("f_log_limit"),
@@ -134,18 +166,23 @@ RISK_FEATURES = [
 ]
 
 
-def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, split_date=None, smoothing: float = 20.0):
+def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, updates: DataFrame | None = None, split_date=None, smoothing: float = 20.0):
     """Train on orders placed before ``split_date`` and score the later ones.
 
     Features: smoothed dropped-fill rates of the order's account and symbol
-    measured on the training dates only, account activity, quantity and
-    limit sanity flags and sizes, side validity and hour of day.  A logistic
-    regression is fitted with Spark ML.  Returns (scored later orders with
+    measured on the other orders of the training dates, account activity,
+    quantity and limit sanity flags and sizes, side validity, hour of day and,
+    given the order desk's log ``updates``, venue, order type, time in force
+    and route.  A logistic regression is fitted with Spark ML.  Returns (scored later orders with
     ``risk`` and the actual ``dropped`` outcome, area under the ROC curve on
     those later orders).
     """
     outcomes = order_outcomes(orders, fills).where(F.col("order_timestamp").isNotNull())
     dated = outcomes.withColumn("order_date", utc_date(F.col("order_timestamp")))
+    if updates is None:
+        dated = dated.withColumns({name: F.lit(None).cast("string") for name in ROUTING})
+    else:
+        dated = dated.join(order_routing(updates), "order_id", "left")
     if split_date is None:
         lo, hi = dated.agg(F.min("order_date"), F.max("order_date")).first()
         split_date = lo + dt.timedelta(days=int((hi - lo).days * 0.7))
@@ -153,18 +190,17 @@ def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, split_date=None
     train = dated.where(F.col("order_date") < split)
     later = dated.where(F.col("order_date") >= split)
     prior = train.agg(F.avg("dropped")).first()[0] or 0.0
-    account_rates = train.groupBy("account_id").agg(
-        ((F.sum("dropped") + F.lit(smoothing * prior)) / (F.count(F.lit(1)) + F.lit(smoothing))).alias("account_rate"),
-        F.count(F.lit(1)).alias("account_orders"),
-    )
-    symbol_rates = train.groupBy("symbol").agg(
-        ((F.sum("dropped") + F.lit(smoothing * prior)) / (F.count(F.lit(1)) + F.lit(smoothing))).alias("symbol_rate")
-    )
-    assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
+    rates = [_outcomes_by(train, "account_id"), _outcomes_by(train, "symbol")]
+    codes, flags = [f"{name}_code" for name in ROUTING], [f"{name}_flags" for name in ROUTING]
     model = Pipeline(
-        stages=[assembler, LogisticRegression(featuresCol="features", labelCol="dropped", maxIter=50, regParam=0.01)]
-    ).fit(_risk_features(train, account_rates, symbol_rates, prior))
-    scored = model.transform(_risk_features(later, account_rates, symbol_rates, prior))
+        stages=[
+            StringIndexer(inputCols=list(ROUTING), outputCols=codes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*RISK_FEATURES, *flags], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="dropped", maxIter=50, regParam=0.01),
+        ]
+    ).fit(_risk_features(train, rates, prior, smoothing, counted=True))
+    scored = model.transform(_risk_features(later, rates, prior, smoothing, counted=False))
     auc = BinaryClassificationEvaluator(labelCol="dropped", rawPredictionCol="rawPrediction").evaluate(scored)
     result = scored.select(
         "order_id",

@@ -509,7 +509,7 @@ def dropped_fill_risk_model(spark: SparkSession, tables_dir: str, split_date=Non
     """Train on earlier dates, score later orders for dropped-fill risk (with the hold-out AUC)."""
     from fillwatch.operators import models
 
-    scored, auc = models.dropped_fill_risk_model(*_inputs(spark, tables_dir), split_date=split_date)
+    scored, auc = models.dropped_fill_risk_model(*_inputs(spark, tables_dir), load_order_updates(spark, tables_dir), split_date)
     return scored.withColumn("holdout_auc", F.lit(float(auc)))
 
 

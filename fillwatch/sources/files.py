@@ -29,13 +29,23 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move ``source`` to ``target``; False when the target already exists."""
+    """Move ``source`` to ``target``; False when the target already exists.
+
+    Of two writers that race for one target, some file systems move the later
+    one's folder into the earlier one's.  It is taken out again there.
+    """
     fs, src = _fs_path(spark, source)
     _, dst = _fs_path(spark, target)
     if fs.exists(dst):
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        return False
+    inside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, src.getName())
+    if fs.exists(inside):
+        fs.rename(inside, src)
+        return False
+    return True
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

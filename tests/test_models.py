@@ -5,6 +5,7 @@ from __future__ import annotations
 from builders import fills, orders
 from fillwatch.operators import models
 from fillwatch.plans import jobs
+from fillwatch.sources.tables import load_order_updates
 
 
 def test_planted_anomalies_score_highest(spark):
@@ -40,10 +41,10 @@ def test_risk_model_learns_a_planted_pattern_on_later_dates(spark):
 
 
 def test_risk_model_on_stored_tables_beats_chance_and_flags_bad_quantities(spark, sf001):
-    # In the stored tables the clearest predictor of a dropped fill is a
-    # non-positive order quantity; other attributes carry little signal.
-    scored, auc = models.dropped_fill_risk_model(*jobs._inputs(spark, sf001))
-    assert auc > 0.5
+    # In the stored tables, how an order was routed and a non-positive quantity
+    # bear on whether it is filled; account and symbol say little.
+    scored, auc = models.dropped_fill_risk_model(*jobs._inputs(spark, sf001), load_order_updates(spark, sf001))
+    assert auc > 0.75
     assert scored.where("risk < 0 or risk > 1").count() == 0
     bad = scored.where("order_quantity <= 0").agg({"risk": "avg"}).first()[0]
     good = scored.where("order_quantity > 0").agg({"risk": "avg"}).first()[0]
