@@ -12,7 +12,9 @@ twice in ten million times, so candidates must agree in that many:
   all.  Documents that then have too few values left are *crowded*: they have
   many relatives.  Among themselves they are joined on their rarest shingles,
   each against one central document of every list; only documents that this
-  leaves in different groups are compared further.
+  leaves in different groups are compared further.  Crowded documents may share
+  whole passages with very many others, so a pair counts as a candidate only
+  if it also agrees in enough bits of a wider signature.
 
 Candidates are confirmed on the full sets.  Exact copies are one class from
 the start, so they never make pairs.
@@ -35,6 +37,10 @@ COORDINATES = 32
 MATCHES = 13
 LONG_LIST = 32
 _PREFIX = COORDINATES - MATCHES + 1
+# One bit of the least value under each of 512 more hash functions.  Sets with a similarity of 0.8 agree in nine bits of ten and
+# in fewer than 416 less than once in a hundred million times; sets that share half of their union agree in three of four.
+WIDE_WORDS, WIDE_MATCHES = 8, 416
+_WIDE = [f"w{i}" for i in range(WIDE_WORDS)]
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
@@ -61,7 +67,14 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """The full shingle set of every document."""
+    """The full shingle set of every document and its wide signature."""
+    factors = np.random.default_rng(31).integers(1 << 62, size=(64 * WIDE_WORDS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def widely_signed(own: np.ndarray) -> np.ndarray:
+        least = np.full(len(factors), np.iinfo(np.uint64).max)
+        for at in range(0, len(own), 1024):
+            least = np.minimum(least, (own[at:at + 1024] * factors).min(1))
+        return np.packbits((least >> np.uint64(20)).astype(np.uint8) & 1).view(np.int64)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -70,9 +83,10 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                 part = batch.slice(at, 256)
                 sets = [shingles(words, size).view(np.int64) for words in hasher([value.as_py() for value in part.column("text")])]
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(np.concatenate(sets)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["node", "shingles"])
+                wide = np.stack([widely_signed(own.view(np.uint64)) for own in sets], 1)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, *map(pa.array, wide)], ["node", "shingles", *_WIDE])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(collect, "node long, shingles array<long>, " + ", ".join(f"{w} long" for w in _WIDE))
 
 
 def _pairs(a: Column, b: Column) -> list[Column]:
@@ -84,6 +98,12 @@ def _enough(common: Column, sizes: Column, percent: int) -> Column:
     return 100 * common >= percent * (sizes - common)
 
 
+def _widely_alike(prefix: str) -> Column:
+    """Whether two crowded documents agree in enough bits; the other one's columns start with ``prefix``."""
+    differing = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(prefix + w))) for w in _WIDE), F.lit(0))
+    return differing <= 64 * WIDE_WORDS - WIDE_MATCHES
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
@@ -116,7 +136,7 @@ def _signature_candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _crowded_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, node, n, rest`` for the shingles under which each crowded document is posted.
+    """``shingle, node, n, rest`` and the wide signature for the shingles under which each crowded document is posted.
 
     These are its rarest, as many as it can lack and still be similar enough
     to any other; ``rest`` counts the shingles from that one on, the most that
@@ -127,13 +147,14 @@ def _crowded_lists(sets: DataFrame, percent: int) -> DataFrame:
     own = Window.partitionBy("node")
     ranked = stored(held.join(shared, "shingle"), "crowded-shingles").withColumn(
         "rest", F.count("*").over(own) - F.row_number().over(own.orderBy("count", "shingle")) + 1)
-    return stored(ranked.where(100 * F.col("rest") >= percent * F.col("n")).select("shingle", "node", "n", "rest"), "crowded-lists")
+    posted = ranked.where(100 * F.col("rest") >= percent * F.col("n")).select("shingle", "node", "n", "rest")
+    return stored(posted.join(sets.select("node", *_WIDE), "node"), "crowded-lists")
 
 
 def _central_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Every document of a list with the one that has the fewest rarer shingles."""
-    centre = stored(lists.groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("rest"), "node", "n", "rest")).alias("c")), "centres")
-    possible = _enough(F.least("rest", "c.rest"), F.col("n") + F.col("c.n"), percent)
+    centre = stored(lists.groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("rest"), "node", "n", "rest", *_WIDE)).alias("c")), "centres")
+    possible = _enough(F.least("rest", "c.rest"), F.col("n") + F.col("c.n"), percent) & _widely_alike("c.")
     return lists.join(centre, "shingle").where((F.col("node") != F.col("c.node")) & possible).select(*_pairs(F.col("node"), F.col("c.node"))).distinct()
 
 
@@ -147,8 +168,8 @@ def _remaining_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataF
     main = stored(main, "mixed-lists")
     outside = grouped.join(main, "shingle").where(
         (F.col("group") != F.col("main")) & _enough(F.col("rest").cast("long"), F.col("n") + F.col("least"), percent))
-    outside = stored(outside.select("shingle", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "rest", "group"))), "outside")
-    possible = _enough(F.least("rest", "x_rest"), F.col("n") + F.col("x_n"), percent)
+    outside = stored(outside.select("shingle", *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "rest", "group", *_WIDE))), "outside")
+    possible = _enough(F.least("rest", "x_rest"), F.col("n") + F.col("x_n"), percent) & _widely_alike("x_")
     return grouped.join(outside, "shingle").where((F.col("group") != F.col("x_group")) & possible).select(*_pairs(F.col("node"), F.col("x_node"))).distinct()
 
 

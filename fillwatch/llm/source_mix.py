@@ -61,7 +61,7 @@ def mix_sources(
     """
     spark = sized.sparkSession
     path = work_dir(spark, "source-mix")
-    order = F.xxhash64("doc_id", F.lit(seed))
+    order = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), -F.col("size").cast("long")), F.lit(seed))  # rows without an id spread by size
     sized.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("size").cast("long"), order.alias("order")).write.parquet(path)
     rows = spark.read.parquet(path)
 

@@ -1,7 +1,8 @@
 """Token counts of documents, without building their token ids.
 
-Each task turns its documents into pre-token frequencies, counts the pieces
-of every distinct pre-token once, joins the two and sums.  The join is a
+Each document becomes frequencies of its white-space separated pre-tokens.  A
+task counts the pieces of every distinct pre-token once, joins the two and
+sums.  The join is a
 lookup in the task's own bounded table: joining over the network would write
 several times the corpus to disk, as most words of a text occur in it once.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,7 +32,7 @@ def _word_level_counter(definition: str):
         if not encoder.is_plain(text):
             return len(encoder.text_ids(text))
         pieces.trim()
-        return sum(map(pieces.__getitem__, text.split()))
+        return sum(times * pieces[chunk] for chunk, times in Counter(text.split()).items())
 
     return count
 

@@ -130,6 +130,7 @@ def _write_file(path: str, width: int, rows: Iterator[tuple[int | None, bytes]])
 
 
 def _as_uri(folder: str) -> str:
+    folder = folder.replace("s3a://", "s3://", 1) if folder.startswith("s3a://") else folder  # Hadoop's name for the same store
     return folder if ":/" in folder else f"file://{os.path.abspath(folder)}"
 
 

@@ -11,6 +11,7 @@ The network is trained in numpy on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -250,7 +251,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     random = np.random.default_rng(model.seed)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     weight = np.where(labels > 0, 1 / labels.mean(), 2 / (1 - labels.mean())) / 3
-    chunks = [split_words(text) for text in texts]
+    chunks = [list(map(sys.intern, split_words(text))) for text in texts]  # one object per distinct word
     _start_from_counts(model, chunks, labels)
     step = 0
     for _ in range(rounds):
@@ -285,7 +286,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     return model
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max_chars: int = 10_000) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
     """Train on ``docs(doc_id, text)`` marked by ``labels(doc_id, toxic)``.
 
     The sample is bounded: about ``max_docs`` toxic and as many clean
@@ -297,7 +298,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 1500,
     share = F.when(F.col("toxic") == 1, max_docs / max(max_docs, sizes.get(1, 0))).otherwise(max_docs / max(max_docs, sizes.get(0, 0)))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < share * (1 << 20))
     # The sample's bound makes it safe to broadcast.
-    rows = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars).select("doc_id", "text", "toxic").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars).select("doc_id", "text", "toxic").collect()
     rows.sort()
     return train([r.text for r in rows], [int(r.toxic == 1) for r in rows])
 

@@ -104,10 +104,10 @@ def top_by_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 10, ro
             for row in batch.to_pylist():
                 if (row["ids"], row["vectors"]) != at:  # the queries of one block of vectors follow each other
                     at = row["ids"], row["vectors"]
-                    lists = SortedLists(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int64).reshape(-1, row["dims"]))
+                    lists = SortedLists(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int64).reshape(len(row["ids"]) // 8, row["dims"]))
                 found = [
                     (query_id, *hit)
-                    for query_id, query in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), np.frombuffer(row["queries"], np.int64).reshape(-1, row["dims"]))
+                    for query_id, query in zip(np.frombuffer(row["query_ids"], np.int64).tolist(), np.frombuffer(row["queries"], np.int64).reshape(len(row["query_ids"]) // 8, row["dims"]))
                     for hit in lists.top(query, query_id, k)
                 ]
                 columns = zip(*found) if found else ([], [], [])

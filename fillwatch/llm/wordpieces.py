@@ -9,6 +9,7 @@ go whole through the library.
 
 from __future__ import annotations
 
+import json
 import re
 
 from tokenizers import Tokenizer
@@ -18,6 +19,9 @@ from fillwatch.llm.texts import Lookup
 # The tokenizer's own split pattern, as it works on the characters of _SIMPLE: composed ones that have one lower-case form.
 _PRE_TOKENS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 _SIMPLE = re.compile(r"[\x21-\x7eÀ-ÖØ-öø-įĲ-ž]+")
+# The normaliser and split pattern that both stand for.
+_NORMALISERS = ["NFC", "Replace", "Lowercase"]
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _UNSURE_SPACE = re.compile(r"[\x1c-\x1f]")
 
 
@@ -29,7 +33,14 @@ def _byte_characters() -> dict[int, int]:
 
 
 def is_word_level(definition: str) -> bool:
-    """Whether the tokenizer drops white space and ends words by a suffix, as this module needs."""
+    """Whether the tokenizer lower-cases, splits and ends words as this module does, and drops white space."""
+    parts = json.loads(definition)
+    normalisers = (parts.get("normalizer") or {}).get("normalizers", [])
+    splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if [n["type"] for n in normalisers] != _NORMALISERS or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
+        return False
+    if splits[0]["pattern"] != {"Regex": _SPLIT} or splits[1].get("add_prefix_space") or parts["model"]["type"] != "BPE":
+        return False
     tokenizer = Tokenizer.from_str(definition)
     probe = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("ab cd.", "ab", "cd.", " \n\t ")]
     return probe[0] == probe[1] + probe[2] and not probe[3]
