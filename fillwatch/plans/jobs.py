@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwatch.functions.timeutil import date_of, duration_micros, utc_date
-from fillwatch.operators import activity, ledger_views, order_log, pricing, reconcile, spoofing, validate, wash, wash_counts
+from fillwatch.operators import activity, ledger_views, order_log, order_sources, pricing, reconcile, spoofing, validate, wash, wash_counts
 from fillwatch.plans import cycle, ledger, revisions, runs, seals, trade_store
 from fillwatch.session import work_dir
 from fillwatch.sources import feed as feed_ops
@@ -236,6 +236,16 @@ def spoofing_alerts(spark: SparkSession, tables_dir: str, window_seconds: float
     return spoofing.spoofing_alerts(load_order_updates(spark, tables_dir), load_fills(spark, tables_dir), window_seconds)
 
 
+def order_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that the log or the order table lacks, or that they record differently."""
+    return order_sources.order_source_reconciliation(load_order_updates(spark, tables_dir), *_inputs(spark, tables_dir))
+
+
+def venue_execution_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-execution report per venue and order type."""
+    return order_sources.venue_execution_quality(load_order_updates(spark, tables_dir), load_fills(spark, tables_dir))
+
+
 # -- activity ----------------------------------------------------------------------
 
 

@@ -55,7 +55,7 @@ def crowded(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["fills_outside_order_terms", "order_amendment_history", "spoofing_alerts", "committed_trade_store"])
+@pytest.mark.parametrize("name", ["fills_outside_order_terms", "order_amendment_history", "spoofing_alerts", "committed_trade_store", "order_source_reconciliation"])
 def test_crowded_tables_match_reference_sql(spark, crowded, name):
     found = rows_of_spark(getattr(jobs, name)(spark, crowded))
     assert len(found) > 5
