@@ -33,3 +33,8 @@ def two_places(col: Column) -> Column:
 def seconds_from_micros(micros: Column) -> Column:
     """An exact decimal number of seconds from whole microseconds."""
     return micros.cast("decimal(20,0)") / F.lit(1000000).cast("decimal(7,0)")
+
+
+def named_ids(ids: str) -> Column:
+    """The distinct IDs in comma-separated text; empty parts and None name nothing."""
+    return F.array_distinct(F.filter(F.split(F.col(ids), ","), lambda part: (part != "") & (part != NONE_TEXT)))

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwatch.functions.timeutil import date_of, duration_micros, utc_date
-from fillwatch.operators import activity, ledger_views, order_log, order_sources, pricing, reconcile, spoofing, validate, wash, wash_counts
-from fillwatch.plans import cycle, ledger, revisions, runs, seals, trade_store
+from fillwatch.operators import activity, front_running, ledger_views, order_log, order_sources, pricing, reconcile, spoofing, validate, wash, wash_counts
+from fillwatch.plans import audit_trail, cases, cycle, ledger, revisions, runs, seals, trade_store
 from fillwatch.session import work_dir
 from fillwatch.sources import feed as feed_ops
 from fillwatch.sources.tables import load_audit_ledger, load_fills, load_order_updates, load_parent_orders, load_raw_feed
@@ -236,6 +236,20 @@ def spoofing_alerts(spark: SparkSession, tables_dir: str, window_seconds: float
     return spoofing.spoofing_alerts(load_order_updates(spark, tables_dir), load_fills(spark, tables_dir), window_seconds)
 
 
+def front_running_alerts(spark: SparkSession, tables_dir: str, large_quantity: int = 5000, window=dt.timedelta(minutes=10)) -> DataFrame:
+    """Accounts that traded just ahead of another account's large order and back at a gain after it."""
+    orders, fills = _inputs(spark, tables_dir)
+    return front_running.front_running_alerts(orders, fills, large_quantity, duration_micros(window) / 1e6)
+
+
+def order_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every order's events to a new audit-trail store; return the stored trail."""
+    store = audit_trail.AuditTrailStore(spark, work_dir(spark, "audit-trail"))
+    updates, fills = load_order_updates(spark, tables_dir), load_fills(spark, tables_dir)
+    store.write(audit_trail.order_audit_trail(updates, fills, load_audit_ledger(spark, tables_dir)))
+    return store.read()
+
+
 def order_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that the log or the order table lacks, or that they record differently."""
     return order_sources.order_source_reconciliation(load_order_updates(spark, tables_dir), *_inputs(spark, tables_dir))
@@ -307,6 +321,14 @@ def incident_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.incident_revisions(*_inputs(spark, tables_dir), load_raw_feed(spark, tables_dir))
 
 
+def compliance_cases(spark: SparkSession, tables_dir: str, window_seconds: float = 10.0, threshold: float = 0.10) -> DataFrame:
+    """Assign stored findings and this cycle's incidents to cases in a new store; return one row per case."""
+    store = cases.CaseStore(spark, work_dir(spark, "compliance-cases"))
+    incidents = surveillance_incidents(spark, tables_dir, window_seconds, threshold)
+    store.assign(cases.findings_by_case(load_audit_ledger(spark, tables_dir), incidents))
+    return cases.compliance_cases(store.read())
+
+
 def committed_trade_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commit the trades that pass every check to a trade store; return all trades with what holds them back."""
     store = trade_store.TradeStore(spark, work_dir(spark, "trade-store"))
