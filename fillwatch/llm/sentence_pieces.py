@@ -5,9 +5,9 @@ position its output links name the pieces that end there, and each relaxes the
 best path to that position.  What a path may hold depends on the model:
 
 * unigram models: any pieces; the path with the highest sum of scores wins;
-* merge (BPE) models: a piece may only follow one with which it would not
-  have been merged differently, which leaves the one path that merging by
-  rank would give.
+* merge (BPE) models: a piece relaxes a path only if merging would have left
+  it beside the path's last piece, so the best path is the one that merging
+  by rank gives.
 
 No piece holds white space behind other characters, so a text is encoded
 chunk by chunk, each distinct chunk once per task.
@@ -31,9 +31,11 @@ from sentencepiece import SentencePieceProcessor
 from fillwatch.llm.texts import Lookup, documents, held_in_worker
 
 SPACE = "▁"  # stands for a space inside pieces
-_UNKNOWN = -1
+_UNREACHED = float("-inf")  # the score of a position that no path has reached
+_NEVER = float("inf")  # the rank of two parts that do not make a piece
 _PAIR = 1 << 20  # two pieces as one number: first * _PAIR + second
 _NONE = _PAIR - 1  # stands for the start of a chunk or an unknown character as the first of two
+_START = _NONE * _PAIR
 _NORMALISER_PROBE = "ﬁ Å  b\n c "
 
 
@@ -51,6 +53,7 @@ class PieceModel:
         # The scores of merge models are ranks, those of unigram models logarithms.
         scores = [score for _, score in self._pieces.values()]
         self._by_merging = all(score == int(score) for score in scores)
+        self._ranks = {piece: -score for piece, (_, score) in self._pieces.items()}
         self._least = min(scores) - 10
         self._names = [library.id_to_piece(i) for i in range(size)]
         self._bytes = [
@@ -73,13 +76,17 @@ class PieceModel:
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, leftmost first, until no two of them make a piece."""
-        parts = list(text)
-        while True:
-            ranked = [(-self._pieces[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._pieces]
-            if not ranked:
-                return parts
-            i = min(ranked)[1]
+        parts, rank = list(text), self._ranks.get
+        ranks = [rank(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while ranks and (first := min(ranks)) < _NEVER:
+            i = ranks.index(first)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], _NEVER)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], _NEVER)
+        return parts
 
     def _may_follow(self, pair: int) -> bool:
         """Whether merging would leave the second piece beside the first (or at the start) as it is."""
@@ -87,56 +94,38 @@ class PieceModel:
         return self._merged("".join(names)) == names
 
     def encode_chunk(self, chunk: str) -> list[int]:
-        """The best path through one chunk."""
-        return (self._by_merging and self._merge_path(chunk)) or self._best_path(chunk)
-
-    def _merge_path(self, chunk: str) -> list[int] | None:
-        """The path of a merge model, which needs no scores; none if a character is unknown."""
-        last, before, follows = [_NONE] + [-1] * len(chunk), [0] * (len(chunk) + 1), self._follows
-        for end, (piece, length, _) in self._automaton.iter(chunk):
-            end += 1
-            if last[end] < 0:
-                previous = last[end - length]
-                if previous >= 0 and follows[previous * _PAIR + piece]:
-                    last[end], before[end] = piece, end - length
-        ids, at = [], len(chunk)
-        while at:
-            if last[at] < 0:
-                return None
-            ids.append(last[at])
-            at = before[at]
-        return ids[::-1]
-
-    def _best_path(self, chunk: str) -> list[int]:
-        size = len(chunk)
-        best, last, start = [0.0] + [-np.inf] * size, [_UNKNOWN] * (size + 1), [0] * (size + 1)
-        reached = 0
-
-        def pass_unknown(upto: int) -> None:
-            """Positions at which no piece ends are reached by an unknown character."""
-            nonlocal reached
-            while reached < upto:
-                reached += 1
-                if best[reached] == -np.inf:
-                    best[reached], start[reached] = best[reached - 1] + self._least, reached - 1
+        """The best path through one chunk, relaxed wherever a piece ends; unknown characters fill the gaps."""
+        size, follows = len(chunk), self._by_merging and self._follows
+        best, last, start = [0.0] + [_UNREACHED] * size, [_START] * (size + 1), [0] * (size + 1)
 
         for end, (piece, length, score) in self._automaton.iter(chunk):
             end += 1
             begin = end - length
-            pass_unknown(end - 1)
+            if best[begin] == _UNREACHED:
+                self._pass_unknown(best, start, begin)
             total = best[begin] + score
-            if total > best[end] and (not self._by_merging or self._follows[(last[begin] if last[begin] >= 0 else _NONE) * _PAIR + piece]):
-                best[end], last[end], start[end] = total, piece, begin
-        pass_unknown(size)
+            if total > best[end] and (follows is False or follows[last[begin] + piece]):
+                best[end], last[end], start[end] = total, piece * _PAIR, begin
+        if best[size] == _UNREACHED:
+            self._pass_unknown(best, start, size)
         ids: list[int] = []
         while size:
-            if last[size] == _UNKNOWN:
-                ids += reversed(self._spell(chunk[start[size]:size]))
+            begin = start[size]
+            if last[size] == _START:
+                ids += reversed(self._spell(chunk[begin:size]))
             else:
-                ids.append(last[size])
-            size = start[size]
+                ids.append(last[size] // _PAIR)
+            size = begin
         return ids[::-1]
 
+    def _pass_unknown(self, best: list[float], start: list[int], upto: int) -> None:
+        """Reach a position at which no piece ends, and those before it, by unknown characters."""
+        first = upto
+        while best[first - 1] == _UNREACHED:
+            first -= 1
+        for at in range(first, upto + 1):
+            best[at], start[at] = best[at - 1] + self._least, at - 1
+
     def _spell(self, character: str) -> list[int]:
         return [self._byte_ids.get(f"<0x{b:02X}>", self._unknown_id) for b in character.encode()] if self._byte_ids else [self._unknown_id]
 
@@ -148,9 +137,9 @@ class PieceModel:
     def encode(self, text: str) -> list[int]:
         return [i for chunk in self.chunks(text) for i in self.encode_chunk(chunk)]
 
-    def decode(self, ids: np.ndarray | list[int]) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of the pieces, without the space that encoding puts before it."""
-        return b"".join([self._bytes[i] for i in ids]).decode(errors="replace").removeprefix(" ")
+        return b"".join(map(self._bytes.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -191,7 +180,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held_in_worker(job, lambda: PieceModel(shared.value))
         for batch in batches:
-            texts = [model.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column("ids")]
+            texts = [model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.select("doc_id", "text", "ids").mapInArrow(decode, "doc_id long, text string, ids array<int>, decoded string")
