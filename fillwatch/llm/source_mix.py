@@ -8,38 +8,52 @@ others by their weights, again and again until no source is above its limit.
 from __future__ import annotations
 
 from fractions import Fraction
-from math import isqrt
+from math import floor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fillwatch.llm.components import stored
 from fillwatch.llm.texts import documents
-from fillwatch.session import work_dir
+from fillwatch.operators.ordering import with_global_position
 
 WORD = r"[^\x20\x09-\x0D]+"
-_MAX_BROADCAST_SOURCES = 100_000
 
 
-def fill_targets(sizes: dict[str | None, int], weights: dict[str | None, float], total: float, max_epochs: float) -> dict[str | None, float]:
-    """Targets per source that add up to ``total``, or to all limits if those are lower.
+def fill_targets(sources: DataFrame, cycle: tuple[float, ...], share: float, max_epochs: int) -> DataFrame:
+    """``source, source_size, docs, target`` for the stored table ``sources(source, source_size, docs)``.
 
-    >>> fill_targets({"a": 10, "b": 100}, {"a": 1, "b": 1}, 80, 2)
-    {'a': 20.0, 'b': 60.0}
+    Targets add up to ``share`` times all sizes, or to all limits if those are
+    lower.  Sources weigh ``cycle`` in turn, in code-point order with null last.
+
+    Sources may be as many as web domains, so they stay in Spark.  All that a
+    round of filling needs to know is, for each of the few weights, the size of
+    the sources that are full and the number of those that are not.
     """
-    limits = {s: Fraction(n) * Fraction(max_epochs) for s, n in sizes.items()}
-    targets: dict[str | None, Fraction] = {}
-    rest, open_sources = min(Fraction(total), sum(limits.values(), Fraction(0))), {s for s in sizes if weights[s] > 0}
-    while open_sources:
-        share = rest / sum(Fraction(weights[s]) for s in open_sources)
-        full = {s for s in open_sources if share * Fraction(weights[s]) >= limits[s]}
-        if not full:
-            targets |= {s: share * Fraction(weights[s]) for s in open_sources}
+    weights = {place: Fraction(weight) for place, weight in enumerate(cycle)}
+    placed = with_global_position(sources, [F.col("source").asc_nulls_last()], "place", start=0).withColumn("place", F.col("place") % len(cycle))
+    size = sources.agg(F.sum("source_size")).first()[0] or 0
+    total = min(Fraction(share) * size, Fraction(max_epochs) * size)
+    full_up_to, per_weight = {place: -1 for place in weights}, Fraction(0)
+    while True:
+        full = F.col("source_size") <= _by_place(full_up_to, "long")
+        state = placed.groupBy("place").agg(F.sum(F.when(full, F.col("source_size"))).alias("full"), F.count_if(~full).alias("open")).collect()
+        open_weight = sum(weights[r.place] * r.open for r in state)
+        if not open_weight:
+            break
+        per_weight = (total - max_epochs * sum(r.full or 0 for r in state)) / open_weight
+        before, full_up_to = full_up_to, {place: floor(per_weight * weight / max_epochs) for place, weight in weights.items()}
+        if full_up_to == before:
             break
-        targets |= {s: limits[s] for s in full}
-        rest -= sum(limits[s] for s in full)
-        open_sources -= full
-    return {s: float(targets.get(s, 0)) for s in sizes}
+    shares = _by_place({place: float(per_weight * weight) for place, weight in weights.items()}, "double")
+    target = F.when(F.col("source_size") <= _by_place(full_up_to, "long"), (F.col("source_size") * max_epochs).cast("double")).otherwise(shares)
+    return placed.select("source", "source_size", "docs", target.alias("target"))
+
+
+def _by_place(values: dict[int, float], kind: str) -> Column:
+    """The value of each row's place in the cycle of weights."""
+    return F.element_at(F.array(*[F.lit(values[i]).cast(kind) for i in range(len(values))]), F.col("place").cast("int") + 1)
 
 
 def mix_sources(
@@ -56,28 +70,19 @@ def mix_sources(
     The random order is cut into buckets whose sums show where each source
     reaches its target, so that only the rows of that one bucket need a running
     sum; buckets and their rows number about the square root of the source's
-    rows.  The totals per source, one row each, are weighed up by the driver
-    process and broadcast unless there are over 100,000.
+    rows.  Totals per source are joined by Spark's own choice, which broadcasts
+    them only where they are small.
     """
-    spark = sized.sparkSession
-    path = work_dir(spark, "source-mix")
     order = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), -F.col("size").cast("long")), F.lit(seed))  # rows without an id spread by size
-    sized.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("size").cast("long"), order.alias("order")).write.parquet(path)
-    rows = spark.read.parquet(path)
-
-    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
-    totals.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = {r.source: r.size for r in totals}
-    weights = {r.source: cycle[i % len(cycle)] for i, r in enumerate(totals)}
-    targets = fill_targets(sizes, weights, share * sum(sizes.values()), max_epochs)
-    plan = [
-        (r.source, r.size, targets[r.source], whole := int(targets[r.source] // r.size) if r.size else 0,
-         targets[r.source] - whole * r.size, -(-r.docs // max(256, isqrt(r.docs))))
-        for r in totals
-    ]
-    schema = "of string, source_size long, target double, whole int, rest double, buckets long"
-    per_source = F.broadcast if len(plan) <= _MAX_BROADCAST_SOURCES else lambda df: df
-    planned = rows.join(per_source(spark.createDataFrame(plan, schema)), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    keyed = sized.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("size").cast("long"), order.alias("order"))
+    rows = stored(keyed, "source-mix")
+
+    sources = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")), "sources")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    plan = fill_targets(sources, cycle, share, max_epochs).select(
+        F.col("source").alias("of"), "source_size", "target", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("rest"),
+        F.ceil(F.col("docs") / F.greatest(F.lit(256), F.floor(F.sqrt("docs")))).alias("buckets"))
+    planned = rows.join(stored(plan, "targets"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     planned = planned.withColumn("bucket", F.floor((F.shiftright("order", 32) + (1 << 31)) * F.col("buckets") / (1 << 32)))
 
     # The bucket in which each source reaches the rest of its target, and what the buckets before it hold.
@@ -87,7 +92,7 @@ def mix_sources(
         sums.withColumn("upto", F.sum("held").over(upto)).where("upto - held < rest and upto >= rest")
         .selectExpr("source as of", "bucket as cut", "upto - held as before")
     )
-    placed = planned.join(per_source(cut), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    placed = planned.join(stored(cut, "cuts"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     at_cut = F.coalesce(F.col("bucket") == F.col("cut"), F.lit(False))
     near = placed.where(at_cut).groupBy("source").applyInPandas(_fill_up, placed.withColumn("extra", F.lit(0)).schema)
     others = placed.where(~at_cut).withColumn("extra", F.coalesce(F.col("bucket") < F.col("cut"), F.lit(False)).cast("int"))

@@ -189,10 +189,29 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 200: 200, 250: 200, 300: 200}
 
 
-def test_targets_are_filled_and_capped():
-    targets = source_mix.fill_targets({"a": 10, "b": 100, "c": 100, None: 0}, {"a": 3, "b": 1, "c": 2, None: 3}, 315, 2)
-    assert targets == {"a": 20, "b": pytest.approx(295 / 3), "c": pytest.approx(590 / 3), None: 0}
-    assert source_mix.fill_targets({}, {}, 0, 2) == {}
+def filled_by_hand(sizes, weights, total, epochs):
+    """Targets by raising all sources together and stopping each at its limit."""
+    targets, rest, raised = {}, min(total, epochs * sum(sizes)), set(range(len(sizes)))
+    while raised:
+        each = rest / sum(weights[i] for i in raised)
+        full = {i for i in raised if each * weights[i] >= epochs * sizes[i]}
+        targets |= {i: epochs * sizes[i] if full else each * weights[i] for i in full or raised}
+        rest -= sum(epochs * sizes[i] for i in full)
+        raised = raised - full if full else set()
+    return targets
+
+
+def test_targets_are_filled_and_capped(spark):
+    table = lambda rows: spark.createDataFrame(rows, "source string, source_size long, docs long")
+    few = source_mix.fill_targets(table([("c", 100, 1), (None, 0, 1), ("a", 10, 1), ("b", 100, 1)]), (3, 1, 2), 1.5, 2)
+    assert {r.source: r.target for r in few.collect()} == {"a": 20, "b": pytest.approx(295 / 3), "c": pytest.approx(590 / 3), None: 0}
+    assert source_mix.fill_targets(table([]), (3, 1, 2), 1.5, 2).count() == 0
+    random.seed(8)
+    sizes = [random.randint(0, 10) ** 5 for _ in range(500)]
+    for share in (0.3, 1.5, 2.5):
+        expected = filled_by_hand(sizes, [(3, 1, 2)[i % 3] for i in range(500)], share * sum(sizes), 2)
+        many = source_mix.fill_targets(table([(f"s{i:03d}", n, 1) for i, n in enumerate(sizes)]), (3, 1, 2), share, 2).collect()
+        assert {int(r.source[1:]): r.target for r in many} == pytest.approx(expected)
 
 
 def test_mix_meets_its_targets_and_repeats(spark):
