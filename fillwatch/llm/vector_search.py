@@ -89,7 +89,8 @@ def top_by_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 10, ro
 
     Queries and vectors meet in blocks: each block of queries is sent once to
     each of a fixed number of groups of vector blocks, and a task holds one
-    block of either at a time.
+    block of either at a time.  The join must shuffle: the planner does not see
+    how the copies for all groups add up and would broadcast them.
     """
     present = "vec_id is not null and vector is not null"
     groups = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -113,7 +114,7 @@ def top_by_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 10, ro
                 columns = zip(*found) if found else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-    found = blocks.join(asked, ["of", "dims"]).drop("of").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = blocks.join(asked.hint("merge"), ["of", "dims"]).drop("of").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
