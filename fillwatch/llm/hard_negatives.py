@@ -86,7 +86,8 @@ def _meet(anchors: DataFrame, candidates: DataFrame, choose, schema: str, anchor
     """Run ``choose(anchor, score, ids, labels)`` for every anchor and block of candidates of its length.
 
     Blocks of candidates are dealt over a fixed number of groups, and every
-    block of anchors is sent once to each group.
+    block of anchors is sent once to each group.  The join must shuffle: the
+    planner does not see how these copies add up and would broadcast them.
     """
     groups = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = _blocks(anchors, anchors_per_block, as_planes=False).select(
@@ -114,7 +115,7 @@ def _meet(anchors: DataFrame, candidates: DataFrame, choose, schema: str, anchor
         pieces = [np.broadcast_arrays(*piece) for piece in chosen]
         return [np.concatenate([piece[i] for piece in pieces] or [np.zeros(0, np.int64)]) for i in range(len(columns))]
 
-    return dealt.join(asked, ["of", "dims"]).drop("of").mapInArrow(search, schema)
+    return dealt.join(asked.hint("merge"), ["of", "dims"]).drop("of").mapInArrow(search, schema)
 
 
 def hard_negatives(

@@ -120,3 +120,11 @@ def test_shards_hold_every_record_and_grow_without_moves(spark, tmp_path):
 
 def test_no_records_make_no_shards(spark, tmp_path):
     assert sharding.write_shards(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), [1, 1]).count() == 0
+
+
+def test_anchor_copies_are_shuffled_not_broadcast(spark):
+    rows = frame(spark, random_vectors(60, 4, 9, 5))
+    found = hard_negatives.hard_negatives(rows.where("vec_id < 5"), rows)
+    found.collect()  # the join is settled while the query runs
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
