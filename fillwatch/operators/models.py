@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fillwatch.functions.timeutil import utc_date
 from fillwatch.operators import reconcile
 from fillwatch.schemas import FILL_COLUMNS
-from fillwatch.session import work_dir
+from fillwatch.session import checkpoint_root, work_dir
 
 # Scale factor that turns a median absolute deviation into a standard deviation
 # for normally distributed data.
@@ -265,7 +265,13 @@ PROFILE_FEATURES = [
 
 
 def account_behavior_clusters(profiles: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """K-means clusters of standardised (log-scaled counts) account profiles."""
+    """K-means clusters of standardised (log-scaled counts) account profiles.
+
+    The profiles are checkpointed first, since scaling, clustering and the
+    result read them again and again.
+    """
+    checkpoint_root(profiles.sparkSession)
+    profiles = profiles.checkpoint(eager=True)
     counts = {"orders", "fills", "symbols", "wash_incidents", "off_market_incidents", "ledger_findings", "ledger_runs"}
     prepared = profiles.select(
         "*",

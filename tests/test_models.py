@@ -68,7 +68,9 @@ def test_planted_account_groups_fall_into_different_clusters(spark):
     empty_ledger = spark.createDataFrame([], "violation_id bigint, account_id string, run_id string")
     empty_incidents = spark.createDataFrame([], "account_id string, incident_type string, incidents bigint")
     profiles = models.account_profiles(o, f, empty_ledger, empty_incidents)
-    clusters = {r["account_id"]: r["cluster"] for r in models.account_behavior_clusters(profiles, k=2).collect()}
+    clustered = models.account_behavior_clusters(profiles, k=2)
+    assert "Join" not in clustered._jdf.queryExecution().optimizedPlan().toString()  # profiles are worked out once, not on every read
+    clusters = {r["account_id"]: r["cluster"] for r in clustered.collect()}
     quiet = {clusters[f"QUIET{a}"] for a in range(6)}
     busy = {clusters[f"BUSY{a}"] for a in range(6)}
     assert len(quiet) == 1 and len(busy) == 1 and quiet != busy
