@@ -164,6 +164,7 @@ RISK_FEATURES = [
     "f_bad_side",
     "f_hour",
 ]
+SCORED_COLUMNS = ["order_id", "account_id", "symbol", "order_quantity", "order_timestamp"]
 
 
 def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, updates: DataFrame | None = None, split_date=None, smoothing: float = 20.0):
@@ -183,6 +184,7 @@ def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, updates: DataFr
         dated = dated.withColumns({name: F.lit(None).cast("string") for name in ROUTING})
     else:
         dated = dated.join(order_routing(updates), "order_id", "left")
+    dated = _stored(dated, "order-outcomes")
     if split_date is None:
         lo, hi = dated.agg(F.min("order_date"), F.max("order_date")).first()
         split_date = lo + dt.timedelta(days=int((hi - lo).days * 0.7))
@@ -199,15 +201,12 @@ def dropped_fill_risk_model(orders: DataFrame, fills: DataFrame, updates: DataFr
             VectorAssembler(inputCols=[*RISK_FEATURES, *flags], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="dropped", maxIter=50, regParam=0.01),
         ]
-    ).fit(_risk_features(train, rates, prior, smoothing, counted=True))
+    ).fit(_stored(_risk_features(train, rates, prior, smoothing, counted=True).select("dropped", *RISK_FEATURES, *ROUTING), "risk-features"))
     scored = model.transform(_risk_features(later, rates, prior, smoothing, counted=False))
+    scored = _stored(scored.select(*SCORED_COLUMNS, "dropped", "rawPrediction", "probability"), "scored-orders")
     auc = BinaryClassificationEvaluator(labelCol="dropped", rawPredictionCol="rawPrediction").evaluate(scored)
     result = scored.select(
-        "order_id",
-        "account_id",
-        "symbol",
-        "order_quantity",
-        "order_timestamp",
+        *SCORED_COLUMNS,
         vector_to_array("probability")[1].alias("risk"),
         (F.col("dropped") == 1.0).alias("dropped"),
     )

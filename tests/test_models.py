@@ -38,6 +38,7 @@ def test_risk_model_learns_a_planted_pattern_on_later_dates(spark):
     assert auc > 0.95
     later_days = {r["order_timestamp"].date() for r in scored.collect()}
     assert len(later_days) == 4
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()  # orders are matched with fills once, not on every read
 
 
 def test_risk_model_on_stored_tables_beats_chance_and_flags_bad_quantities(spark, sf001):
