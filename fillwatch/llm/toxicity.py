@@ -11,6 +11,7 @@ The network is trained in numpy on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+import pickle
 import sys
 import uuid
 import zlib
@@ -209,13 +210,14 @@ def _typical(held: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
     return odds * held.sum(0) / (held.sum(0) + 3)
 
 
-def _start_from_counts(model: ToxicityModel, chunks: list[list[str]], toxic: np.ndarray) -> None:
+def _start_from_counts(model: ToxicityModel, chunks: list[list[str]], toxic: np.ndarray, known: Lookup) -> None:
     """Let the first unit of either direction respond to words and pieces that are typical of toxic texts."""
     held = {"words": np.zeros((2, WORDS)), "pieces": np.zeros((2, PIECES))}
     for words, label in zip(chunks, toxic):
-        features = [word_features(c) for c in set(words)]
+        features = [known[c] for c in set(words)]
         held["words"][int(label), list({word for word, _ in features})] += 1
         held["pieces"][int(label), list({i for _, pieces in features for i in pieces})] += 1
+        known.trim()
     p = model.parameters
     for name, counts in held.items():
         for direction in (0, GATES):
@@ -252,20 +254,22 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     weight = np.where(labels > 0, 1 / labels.mean(), 2 / (1 - labels.mean())) / 3
     chunks = [list(map(sys.intern, split_words(text))) for text in texts]  # one object per distinct word
-    _start_from_counts(model, chunks, labels)
+    known = Lookup(word_features, 50_000)  # the features of a word are held once, however many windows it is in
+    _start_from_counts(model, chunks, labels, known)
     step = 0
     for _ in range(rounds):
         best = [int(x.argmax()) for x in WindowScorer(model)(texts)]
         picks = [(i, w) for i, w in enumerate(best)]
         picks += [(i, int(random.integers(len(windows(len(chunks[i])))))) for i in np.flatnonzero(labels == 0)]
-        features = [[word_features(c) for c in chunks[i][w * STRIDE:w * STRIDE + WINDOW]] for i, w in picks]
         owner = np.array([i for i, _ in picks])
         steps = max(least_steps // rounds, len(picks) // batch)
         for _ in range(steps):
             step += 1
             chosen = random.integers(len(picks), size=min(batch, len(picks)))
-            flat = [f for i in chosen for f in features[i]]
-            lengths = np.array([len(features[i]) for i in chosen])
+            spans = [chunks[i][w * STRIDE:w * STRIDE + WINDOW] for i, w in (picks[k] for k in chosen)]
+            known.trim()
+            flat = [known[c] for span in spans for c in span]
+            lengths = np.array([len(span) for span in spans])
             mask = (np.arange(WINDOW)[:, None] < lengths).astype(np.float32)[..., None]
             inputs = np.zeros((len(chosen), WINDOW, 2 * GATES), np.float32)
             inputs[mask[..., 0].T > 0] = model.inputs(flat)
@@ -292,15 +296,23 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000,
     The sample is bounded: about ``max_docs`` toxic and as many clean
     documents, chosen by a hash of their id, without texts over ``max_chars``
     characters.  Null labels are passed over; of several, the highest counts.
+    One task trains on it, so that the calling process holds no more than the model.
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, max_docs / max(max_docs, sizes.get(1, 0))).otherwise(max_docs / max(max_docs, sizes.get(0, 0)))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < share * (1 << 20))
     # The sample's bound makes it safe to broadcast.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars).select("doc_id", "text", "toxic").collect()
-    rows.sort()
-    return train([r.text for r in rows], [int(r.toxic == 1) for r in rows])
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars).select("doc_id", "text", "toxic")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        if sample:
+            model = train([text for _, text, _ in sample], [int(toxic == 1) for _, _, toxic in sample])
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else train([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id") -> DataFrame:

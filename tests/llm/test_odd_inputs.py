@@ -34,6 +34,14 @@ def test_toxicity_with_clashing_columns_and_long_texts(spark):
     assert [r.score >= 0.5 for r in sorted(toxicity.score_toxicity(long, model).collect())] == [True, False]
 
 
+def test_toxicity_is_learned_outside_the_calling_process(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: (os.getpid(), texts, toxic))
+    docs = spark.createDataFrame([(2, "b", 0), (1, "a", 1), (3, None, 1)], "doc_id long, text string, toxic int")
+    process, *sample = toxicity.fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
+    assert sample == [["a", "b"], [1, 0]]
+    assert process != os.getpid()
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
