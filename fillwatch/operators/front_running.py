@@ -6,11 +6,15 @@ sells into the price that the order makes, or the other way round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from fillwatch.functions.timeutil import window_micros
 from fillwatch.schemas import FILL_COLUMNS, SIDES
+from fillwatch.session import work_dir
 
 LARGE_ORDER_COLUMNS = ["order_id", "account_id", "symbol", "side", "order_quantity", "order_timestamp"]
 SLICES_PER_WINDOW = 10
@@ -20,8 +24,13 @@ def _opposite(side: str) -> Column:
     return F.when(F.col(side) == "BUY", F.lit("SELL")).otherwise(F.lit("BUY"))
 
 
-def _trades(fills: DataFrame, width: int) -> DataFrame:
-    """Fills single and summed up per trader and time slice, told apart by ``whole``."""
+def _round_trips(fills: DataFrame, window: int) -> DataFrame:
+    """Fills whose trader also traded the other side of the symbol at most two windows away.
+
+    Only these can be ahead of an order, or back after it, for a trader who is
+    both.  All fills of a trader in a symbol come together, so repeated rows
+    fall away without another shuffle.
+    """
     counted = (
         F.col("side").isin(*SIDES)
         & (F.col("executed_quantity") > 0)
@@ -32,16 +41,35 @@ def _trades(fills: DataFrame, width: int) -> DataFrame:
     )
     at = F.unix_micros("execution_timestamp")
     cents = (F.col("execution_price") * 100).cast("decimal(17,0)")
-    single = fills.select(*FILL_COLUMNS).where(counted).distinct().select(
+    single = fills.select(*FILL_COLUMNS).where(counted).repartition("symbol", "account_id").distinct().select(
         "symbol",
         F.col("side").alias("traded_side"),
         F.col("account_id").alias("trader_id"),
-        F.floor(at / F.lit(width)).alias("slice"),
-        F.lit(False).alias("whole"),
         at.alias("at"),
         F.col("executed_quantity").alias("quantity"),
         (cents * F.col("executed_quantity").cast("decimal(19,0)")).cast("decimal(38,0)").alias("cents"),
     )
+    trader = Window.partitionBy("symbol", "trader_id")
+    so_far, from_now = (trader.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow) for by in (F.asc("at"), F.desc("at")))
+
+    def other_side(nearest: Callable[[Column], Column], span: WindowSpec) -> Column:
+        bought, sold = (nearest(F.when(F.col("traded_side") == side, F.col("at"))).over(span) for side in ("BUY", "SELL"))
+        return F.when(F.col("traded_side") == "BUY", sold).otherwise(bought)
+
+    near = single.select("*", other_side(F.max, so_far).alias("_before"), other_side(F.min, from_now).alias("_after"))
+    return near.where((F.col("at") - F.col("_before") <= 2 * window) | (F.col("_after") - F.col("at") <= 2 * window)).drop("_before", "_after")
+
+
+def _trades(fills: DataFrame, window: int, width: int) -> DataFrame:
+    """Fills single and summed up per trader and time slice, told apart by ``whole``.
+
+    The fills that matter are few; they are stored, for they are read twice.
+    """
+    path = work_dir(fills.sparkSession, "round-trips")
+    _round_trips(fills, window).write.parquet(path)
+    single = fills.sparkSession.read.parquet(path).select(
+        "*", F.floor(F.col("at") / F.lit(width)).alias("slice"), F.lit(False).alias("whole")
+    )
     summed = single.groupBy("symbol", "traded_side", "trader_id", "slice").agg(
         F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents")
     )
@@ -77,7 +105,9 @@ def front_running_alerts(orders: DataFrame, fills: DataFrame, large_quantity: in
     Whether it is above zero is decided in whole numbers.  Repeated rows count
     once; rows without a value that the rule needs take no part.
 
-    Plan shape (interval join over sums): fills are summed up per trader and
+    Plan shape (interval join over sums): only fills of traders who trade both
+    ways within two windows are kept, so that orders do not meet everyone who
+    happened to trade near them.  These are summed up per trader and
     tenth of a window before they meet an order.  An order reads these sums,
     and single fills only in the slices that its window cuts, so a busy symbol
     costs a few rows per trader instead of every fill of every window.
@@ -85,7 +115,7 @@ def front_running_alerts(orders: DataFrame, fills: DataFrame, large_quantity: in
     window = window_micros(window_seconds)
     width = max(window // SLICES_PER_WINDOW, 1)
     seen = _watched_slices(orders, large_quantity, window, width).join(
-        _trades(fills, width), ["symbol", "traded_side", "slice", "whole"]
+        _trades(fills, window, width), ["symbol", "traded_side", "slice", "whole"]
     ).where((F.col("trader_id") != F.col("account_id")) & (F.col("whole") | F.col("at").between(F.col("first"), F.col("last"))))
 
     def total(value: str, condition: Column) -> Column:
