@@ -114,9 +114,14 @@ def off_market_from_prices(prices: DataFrame, threshold: float = 0.10, keep: tup
 
 
 def off_market_incidents(orders: DataFrame, fills: DataFrame, threshold: float = 0.10) -> DataFrame:
-    """One HIGH incident per fill priced more than ``threshold`` from its limit."""
-    threshold_literal(threshold)
-    return off_market_from_prices(fill_order_prices(fills, orders), threshold)
+    """One HIGH incident per fill priced more than ``threshold`` from its limit.
+
+    Repeated fills fall away after the join: then only those off the market are left to compare.
+    """
+    fill_side = fills.select("trade_id", "order_id", "account_id", "symbol", "execution_price").where(F.col("order_id").isNotNull())
+    order_side = orders.select("order_id", "limit_price").where(F.col("order_id").isNotNull()).distinct()
+    flagged = is_off_market(F.col("execution_price"), F.col("limit_price"), threshold)
+    return off_market_from_prices(fill_side.join(order_side, "order_id").where(flagged).distinct(), threshold)
 
 
 # Thresholds compared by the threshold-sensitivity report (fractions of the limit).

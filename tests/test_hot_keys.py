@@ -114,3 +114,13 @@ def test_numbering_where_a_third_of_rows_share_one_sort_key(skewed):
     keys = [r["key"] for r in got]
     assert keys == sorted(keys)
     assert sorted(r["id"] for r in got) == list(range(3000))
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
+
+
+def test_fills_travel_once_to_the_price_join(skewed):
+    """One shuffle for either side of the join, and another that finds the distinct orders."""
+    o, f = orders(skewed, [("O1", "A", "S", "BUY", 5, 100.0, 0)]), fills(skewed, as_prices(hot_rows()))
+    assert shuffles(pricing.off_market_incidents(o, f)) == 3
