@@ -7,11 +7,11 @@ order are ignored.
 
 Plan shape (bucketed interval join): a plain equi-join on (account, symbol)
 compares every buy with every sell of a busy account.  Instead each fill gets
-``bucket = micros div width`` with ``width = max(window, 1 µs)``; each buy is
-copied to buckets b-1, b and b+1 and the join key is (account, symbol,
-bucket).  A sell has exactly one bucket, so every pair is produced exactly
-once and the work per key is bounded by one window of activity.  Hot keys that
-remain are split by adaptive skew-join handling.
+``bucket = micros div width`` with a width of ``WINDOWS_PER_BUCKET`` windows;
+each buy is copied to the buckets that its window touches, mostly one, and the
+join key is (account, symbol, bucket).  A sell has exactly one bucket, so every
+pair is produced exactly once and the work per key is bounded by a few windows
+of activity.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from fillwatch.functions.timeutil import window_micros
 from fillwatch.operators.incidents import incident_columns
 from fillwatch.schemas import WASH_TRADE_DETECTED
 
+WINDOWS_PER_BUCKET = 8
+
 PAIR_COLUMNS = [
     "account_id",
     "symbol",
@@ -38,11 +40,7 @@ PAIR_COLUMNS = [
 
 
 def _legs(fills: DataFrame, account: Column, symbol: Column, side: Column) -> DataFrame:
-    """Distinct (account, symbol, side, trade, order, time) of pairable fills.
-
-    De-duplicating the projection makes every output pair distinct without a
-    second pass after the join.
-    """
+    """(account, symbol, side, trade, order, time) of pairable fills, repeated ones included."""
     return (
         fills.select(
             account.alias("account_id"),
@@ -58,19 +56,29 @@ def _legs(fills: DataFrame, account: Column, symbol: Column, side: Column) -> Da
             & F.col("ts").isNotNull()
             & F.col("side").isin("BUY", "SELL")
         )
-        .distinct()
         .withColumn("us", F.unix_micros("ts"))
     )
 
 
-def pairs_from_legs(legs: DataFrame, window_us: int) -> DataFrame:
-    """The bucketed interval self-join over prepared legs."""
-    width = max(window_us, 1)
-    bucket = F.floor(F.col("us") / F.lit(width)).cast("bigint")
+def pairs_from_legs(legs: DataFrame, window_us: int, repeated: bool = False) -> DataFrame:
+    """The bucketed interval self-join over prepared legs.
+
+    Where legs may be ``repeated``, they are de-duplicated where the join
+    gathers them, which makes every pair distinct without another shuffle.
+    """
+    width = max(window_us * WINDOWS_PER_BUCKET, 1)
+    key = ["account_id", "symbol", "bucket"]
+
+    def bucket(offset: int = 0) -> Column:
+        return F.floor((F.col("us") + offset) / F.lit(width)).cast("bigint")
+
+    def gathered(side: DataFrame) -> DataFrame:
+        return side.repartition(*key).distinct() if repeated else side
+
     buys = legs.where(F.col("side") == "BUY").select(
         "account_id",
         "symbol",
-        F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("bucket"),
+        F.explode(F.sequence(bucket(-window_us), bucket(window_us))).alias("bucket"),
         F.col("trade_id").alias("buy_trade_id"),
         F.col("order_id").alias("buy_order_id"),
         F.col("ts").alias("buy_time"),
@@ -79,7 +87,7 @@ def pairs_from_legs(legs: DataFrame, window_us: int) -> DataFrame:
     sells = legs.where(F.col("side") == "SELL").select(
         "account_id",
         "symbol",
-        bucket.alias("bucket"),
+        bucket().alias("bucket"),
         F.col("trade_id").alias("sell_trade_id"),
         F.col("order_id").alias("sell_order_id"),
         F.col("ts").alias("sell_time"),
@@ -87,7 +95,7 @@ def pairs_from_legs(legs: DataFrame, window_us: int) -> DataFrame:
     )
     gap = F.abs(F.col("buy_us") - F.col("sell_us"))
     return (
-        buys.join(sells, ["account_id", "symbol", "bucket"], "inner")
+        gathered(buys).join(gathered(sells), key, "inner")
         .where((gap <= F.lit(window_us)) & (F.col("buy_trade_id") != F.col("sell_trade_id")))
         .select(
             "account_id",
@@ -105,14 +113,14 @@ def pairs_from_legs(legs: DataFrame, window_us: int) -> DataFrame:
 
 
 def legs_of(fills: DataFrame) -> DataFrame:
-    """The pairable legs of ``fills``, with account, symbol and side taken as they are."""
-    return _legs(fills, F.col("account_id"), F.col("symbol"), F.col("side"))
+    """The distinct pairable legs of ``fills``, with account, symbol and side taken as they are."""
+    return _legs(fills, F.col("account_id"), F.col("symbol"), F.col("side")).distinct()
 
 
 def wash_pairs_with_gap(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
     """Pairs plus their exact gap in microseconds (``gap_us``)."""
     window_us = window_micros(window_seconds)
-    return pairs_from_legs(legs_of(fills), window_us)
+    return pairs_from_legs(_legs(fills, F.col("account_id"), F.col("symbol"), F.col("side")), window_us, repeated=True)
 
 
 def wash_trade_pairs(fills: DataFrame, window_seconds: float = 10.0) -> DataFrame:
@@ -129,7 +137,7 @@ def wash_trade_pairs_normalized(fills: DataFrame, window_seconds: float = 10.0)
         return F.when(cleaned != "", cleaned)
 
     legs = _legs(fills, norm("account_id"), norm("symbol"), norm("side"))
-    return pairs_from_legs(legs, window_us).select(*PAIR_COLUMNS)
+    return pairs_from_legs(legs, window_us, repeated=True).select(*PAIR_COLUMNS)
 
 
 def wash_message(gap_us: Column, symbol: Column) -> Column:
@@ -196,7 +204,7 @@ def linked_account_wash_pairs(fills: DataFrame, groups: DataFrame, window_second
     window_us = window_micros(window_seconds)
     width = max(window_us, 1)
     members = groups.select("account_id", "group_id").where(F.col("group_id").isNotNull()).distinct()
-    legs = _legs(fills, F.col("account_id"), F.col("symbol"), F.col("side")).join(members, "account_id")
+    legs = legs_of(fills).join(members, "account_id")
     bucket = F.floor(F.col("us") / F.lit(width)).cast("bigint")
 
     def side(name: str, buckets: list[Column]) -> DataFrame:

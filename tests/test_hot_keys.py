@@ -124,3 +124,13 @@ def test_fills_travel_once_to_the_price_join(skewed):
     """One shuffle for either side of the join, and another that finds the distinct orders."""
     o, f = orders(skewed, [("O1", "A", "S", "BUY", 5, 100.0, 0)]), fills(skewed, as_prices(hot_rows()))
     assert shuffles(pricing.off_market_incidents(o, f)) == 3
+
+
+def test_fills_travel_once_to_the_wash_join(skewed):
+    assert shuffles(wash.wash_trade_incidents(fills(skewed, as_prices(hot_rows())))) == 2
+
+
+def test_a_wash_pair_is_found_once_wherever_buckets_end(skewed):
+    rows = [(f"{side}{i}", "O", "A", "S", side, 1, 10, i * 2.5) for i in range(100) for side in ("BUY", "SELL")]
+    found = wash.wash_trade_pairs(fills(skewed, [*rows, *rows]), 10.0).select("buy_trade_id", "sell_trade_id").collect()
+    assert sorted(map(tuple, found)) == sorted((f"BUY{i}", f"SELL{j}") for i in range(100) for j in range(100) if abs(i - j) <= 4)
