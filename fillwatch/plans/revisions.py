@@ -30,6 +30,12 @@ from fillwatch.sources import feed as feed_ops
 RAISED, CLEARED = "RAISED", "CLEARED"
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def changed_trades(fills: DataFrame, corrections: DataFrame) -> DataFrame:
     """Old and new rows of every trade that ``corrections`` change; ``is_new`` tells them apart.
 
@@ -63,17 +69,17 @@ def revised_incidents(
     ``revision``: RAISED where there are more than before, else CLEARED.  A
     changed message is the old text cleared and the new one raised.
 
-    The changed trades are written to the session's work folder first: every
-    later step starts from this small table, whose size the planner then knows.
+    The changed trades, and the fills that share an order or a stretch of time
+    with them, are written to the session's work folder: every later step
+    starts from these small tables, whose sizes the planner then knows, and all
+    fills are searched once for each.
     """
     pricing.threshold_literal(threshold)
-    spark, path = fills.sparkSession, work_dir(fills.sparkSession, "changed-trades")
-    changed_trades(fills, corrections).write.parquet(path)
-    changes = spark.read.parquet(path)
+    changes = _written(changed_trades(fills, _written(corrections, "corrections")), "changed-trades")
     width = F.lit(max(window_micros(window_seconds), 1))
     order_ids = changes.where("order_id is not null").select("order_id").distinct()
     their_orders = orders.join(order_ids, "order_id", "left_semi")
-    their_fills = fills.select(*FILL_COLUMNS).join(order_ids, "order_id", "left_semi")
+    their_fills = _written(fills.select(*FILL_COLUMNS).join(order_ids, "order_id", "left_semi"), "fills-of-changed-orders")
 
     def stretch(offset: int = 0) -> Column:
         return F.floor(F.unix_micros("execution_timestamp") / width) + offset
@@ -81,6 +87,7 @@ def revised_incidents(
     place = ["account_id", "symbol", "stretch"]
     stretches = changes.select("account_id", "symbol", F.explode(F.array(stretch(-1), stretch(), stretch(1))).alias("stretch")).distinct()
     near_fills = fills.select(*FILL_COLUMNS).withColumn("stretch", stretch()).join(stretches, place, "left_semi").drop("stretch")
+    near_fills = _written(near_fills, "fills-near-changed-trades")
 
     def counted(of_orders: DataFrame, of_pairs: DataFrame, side: str) -> DataFrame:
         incidents = order_incidents(their_orders, of_orders, threshold).unionByName(select_incidents(wash_trade_incidents(of_pairs, window_seconds)))

@@ -83,3 +83,13 @@ def test_seals_prove_changes(spark, sf0001, tmp_path):
     gone = store.differences(seals.ledger_seals(new.where(F.col("run_id") != victim)))
     assert {r.run_id: r.reason for r in gone.collect()} == {victim: "MISSING"} | {r: "FOLLOWS_CHANGE" for r in runs if r > victim}
     assert store.read().count() == len(runs)
+
+
+def test_revisions_do_not_search_all_fills_again(spark, tmp_path):
+    """What is compared before and after comes from small tables, not from the whole fills table."""
+    placed = orders(spark, [("O1", "A", "S", "BUY", 10, 100, 0)])
+    fills(spark, [("T1", "O1", "A", "S", "BUY", 4, 100, 1), ("T2", "O2", "B", "S", "BUY", 4, 100, 1)]).write.parquet(str(tmp_path / "all"))
+    corrections = fills(spark, [("T1", "O1", "A", "S", "BUY", 10, 100, 1)])
+    revised = revisions.revised_incidents(placed, spark.read.parquet(str(tmp_path / "all")), corrections)
+    assert [(row.incident_type, row.revision) for row in revised.collect()] == [("VOLUME_DRIFT_MISMATCH", "CLEARED")]
+    assert not [path for path in revised.inputFiles() if str(tmp_path) in path]
