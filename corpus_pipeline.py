@@ -17,7 +17,7 @@ from fillwatch.llm.near_duplicates import near_duplicates
 from fillwatch.llm.sentence_pieces import encode_pieces
 from fillwatch.llm.source_mix import document_size, mix_sources, sized_documents
 from fillwatch.llm.texts import documents
-from fillwatch.llm.toxicity import fit_toxicity_model, score_toxicity
+from fillwatch.llm.toxicity import score_toxicity, store_toxicity_model
 
 
 def _whole(docs: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the toxicity network, trained on the labelled ones, finds more likely toxic than not."""
-    model = fit_toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    model = store_toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return score_toxicity(_whole(docs), model, "document").where("score < 0.5").select("document.*")
 
 

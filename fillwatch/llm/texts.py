@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -22,6 +23,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def as_uri(folder: str) -> str:
+    """A folder of Spark's by the name that Arrow's file systems have for it."""
+    folder = folder.replace("s3a://", "s3://", 1) if folder.startswith("s3a://") else folder  # Hadoop's name for the same store
+    return folder if ":/" in folder else f"file://{os.path.abspath(folder)}"
+
+
 class Lookup(dict):
     """Values worked out once per distinct key of a task, with bounded memory.
 

@@ -26,7 +26,7 @@ from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fillwatch.llm.texts import Lookup, documents, held_in_worker
+from fillwatch.llm.texts import Lookup, as_uri as _as_uri, documents, held_in_worker
 from fillwatch.session import work_dir
 
 _MAGIC = b"FWTOKEN1"
@@ -129,11 +129,6 @@ def _write_file(path: str, width: int, rows: Iterator[tuple[int | None, bytes]])
     return len(ends), total
 
 
-def _as_uri(folder: str) -> str:
-    folder = folder.replace("s3a://", "s3://", 1) if folder.startswith("s3a://") else folder  # Hadoop's name for the same store
-    return folder if ":/" in folder else f"file://{os.path.abspath(folder)}"
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, docs_per_file: int = 4096) -> DataFrame:
     """Encode ``docs(doc_id, text)`` into token files in ``folder`` and return them as ``path, start, n_docs, n_ids``.
 

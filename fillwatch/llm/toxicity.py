@@ -20,11 +20,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fillwatch.llm.texts import Lookup, documents, held_in_worker
+from fillwatch.llm.texts import Lookup, as_uri, documents, held_in_worker
+from fillwatch.session import work_dir
 
 WINDOW, STRIDE = 32, 24  # words
 HIDDEN = 8
@@ -290,41 +292,70 @@ def train(texts: list[str], toxic: list[int], rounds: int = 4, least_steps: int
     return model
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
-    """Train on ``docs(doc_id, text)`` marked by ``labels(doc_id, toxic)``.
-
-    The sample is bounded: about ``max_docs`` toxic and as many clean
-    documents, chosen by a hash of their id, without texts over ``max_chars``
-    characters.  Null labels are passed over; of several, the highest counts.
-    One task trains on it, so that the calling process holds no more than the model.
-    """
+def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_chars: int) -> DataFrame:
+    """The documents to train on, in one partition: ``doc_id, text, toxic``."""
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, max_docs / max(max_docs, sizes.get(1, 0))).otherwise(max_docs / max(max_docs, sizes.get(0, 0)))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < share * (1 << 20))
     # The sample's bound makes it safe to broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= max_chars).select("doc_id", "text", "toxic")
+    return rows.repartition(1)
+
+
+def store_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> str:
+    """Train on ``docs(doc_id, text)`` marked by ``labels(doc_id, toxic)`` and return the path of the model's file.
+
+    The sample is bounded: about ``max_docs`` toxic and as many clean
+    documents, chosen by a hash of their id, without texts over ``max_chars``
+    characters.  Null labels are passed over; of several, the highest counts.
+    One task trains on it and leaves the model in the shared work folder, where
+    the tasks that score find it, so that the calling process never holds it.
+    """
+    folder = as_uri(work_dir(docs.sparkSession, "toxicity-model"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         if sample:
             model = train([text for _, text, _ in sample], [int(toxic == 1) for _, _, toxic in sample])
-            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+            yield pa.RecordBatch.from_pydict({"path": [_write_model(model, folder)]})
+
+    fitted = _sample(docs, labels, max_docs, max_chars).mapInArrow(fit, "path string").first()
+    return fitted.path if fitted else _write_model(train([], []), folder)
+
 
-    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
-    return pickle.loads(fitted.model) if fitted else train([], [])
+def _write_model(model: ToxicityModel, folder: str) -> str:
+    """Each attempt writes a file of its own."""
+    store, path = arrow_fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    name = f"{uuid.uuid4().hex}.pickle"
+    with store.open_output_stream(f"{path}/{name}") as out:
+        out.write(pickle.dumps(model))
+    return f"{folder}/{name}"
+
+
+def read_toxicity_model(path: str) -> ToxicityModel:
+    store, name = arrow_fs.FileSystem.from_uri(path)
+    with store.open_input_stream(name) as source:
+        return pickle.loads(source.read())
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
+    """The model of ``store_toxicity_model`` itself, to look at or keep."""
+    return read_toxicity_model(store_toxicity_model(docs, labels, max_docs, max_chars))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | str, keep: str = "doc_id") -> DataFrame:
     """Toxicity from 0 to 1 of every row of ``docs``, over all windows of its whole ``text``: ``keep, score``.
 
-    A null or empty text is one empty window.  Every row gives a row, with its
-    column ``keep``; other columns play no part.
+    ``model`` is a model or the path of a stored one.  A null or empty text is
+    one empty window.  Every row gives a row, with its column ``keep``; other
+    columns play no part.
     """
-    shared, job = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+    path = model if isinstance(model, str) else _write_model(model, as_uri(work_dir(docs.sparkSession, "toxicity-model")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = held_in_worker(job, lambda: WindowScorer(shared.value))
+        scorer = held_in_worker(path, lambda: WindowScorer(read_toxicity_model(path)))
         for batch in batches:
             top = [float(x.max()) for x in scorer(value.as_py() or "" for value in batch.column("text"))]
             yield pa.RecordBatch.from_pydict({keep: batch.column(keep), "score": pa.array(_sigmoid(np.array(top, np.float64)), pa.float64())})
@@ -338,5 +369,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 5 = 0, false)"
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(f"not {held_out}")
-    scored = score_toxicity(docs, fit_toxicity_model(docs, labels))
+    scored = score_toxicity(docs, store_toxicity_model(docs, labels))
     return scored.selectExpr("doc_id", f"{held_out} as held_out", "score", "cast(score >= 0.5 as int) as predicted")
