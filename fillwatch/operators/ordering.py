@@ -2,8 +2,8 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are sorted with a range-partitioned ``orderBy`` (the busiest key
-is split over many tasks), checkpointed so that the partition boundaries stay
-fixed, and numbered as ``offset(partition) + position within partition``.  The
+is split over many tasks), stored with their places so that the partition
+boundaries stay fixed, and numbered as ``offset(partition) + position within partition``.  The
 offsets come from one count per partition: a table whose size is bounded by
 the number of partitions, so broadcasting it is safe.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillwatch.session import checkpoint_root
+from fillwatch.session import written
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -22,13 +22,15 @@ def sorted_partitions(df: DataFrame, order: list[Column | str]) -> DataFrame:
     """Sort globally and pin the result, tagging each row's partition and position.
 
     Adds ``_part`` (partition index in sort order) and ``_idx`` (0-based
-    position within the partition).  The reliable checkpoint keeps the sampled
-    range boundaries from changing between the evaluations that follow.
+    position within the partition).  Storing both keeps the sampled range
+    boundaries from changing between the evaluations that follow.  The rows are
+    stored before the sort too, which reads its input twice: for the boundaries
+    and for the rows.
     """
-    checkpoint_root(df.sparkSession)
-    pinned = df.orderBy(*order).checkpoint(eager=True)
     row_id = F.monotonically_increasing_id()
-    return pinned.select("*", F.shiftright(row_id, 33).alias("_part"), (row_id.bitwiseAND(F.lit(_LOW_BITS))).alias("_idx"))
+    placed = written(df, "unsorted").orderBy(*order).select(
+        "*", F.shiftright(row_id, 33).alias("_part"), (row_id.bitwiseAND(F.lit(_LOW_BITS))).alias("_idx"))
+    return written(placed, "sorted")
 
 
 def partition_offsets(tagged: DataFrame) -> DataFrame:

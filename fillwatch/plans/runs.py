@@ -20,6 +20,7 @@ from fillwatch.plans.cycle import daily_surveillance_run, dated_incidents, surve
 from fillwatch.plans.ledger import LedgerStore, append_run, numbering_order
 from fillwatch.plans.store import VersionedTable, check_partition_value
 from fillwatch.schemas import FILL_COLUMNS, FILL_SCHEMA, INCIDENT_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA
+from fillwatch.session import written
 from fillwatch.sources import feed as feed_ops
 from fillwatch.sources import files
 
@@ -98,10 +99,14 @@ def land_fill_feed(fill_store: FillStore, raw_feed: DataFrame, quarantine_root:
     """
     spark = fill_store.spark
     batch_id = check_partition_value(batch_id or feed_batch_id(raw_feed))
-    quarantine_batch(spark, raw_feed, quarantine_root, batch_id)
-    if fill_store.table.has_partition(batch_id):
+    landed = fill_store.table.has_partition(batch_id)
+    if landed and files.exists(spark, quarantine_path(quarantine_root, batch_id)):
         return spark.createDataFrame([], FILL_SCHEMA)
-    valid = feed_ops.load_fill_feed(raw_feed)
+    checked = written(feed_ops.checked_feed(raw_feed), "checked-feed")
+    quarantine_batch(spark, checked, quarantine_root, batch_id)
+    if landed:
+        return spark.createDataFrame([], FILL_SCHEMA)
+    valid = feed_ops.valid_messages(checked)
     trades = feed_ops.new_trades(valid, fill_store.read())
     if not fill_store.insert(trades, batch_id):
         return spark.createDataFrame([], FILL_SCHEMA)
@@ -110,8 +115,9 @@ def land_fill_feed(fill_store: FillStore, raw_feed: DataFrame, quarantine_root:
 
 def merge_fill_corrections(fill_store: FillStore, raw_feed: DataFrame, quarantine_root: str) -> DataFrame:
     """Upsert the latest valid message of every trade into the store as a new version."""
-    quarantine_batch(fill_store.spark, raw_feed, quarantine_root)
-    valid = feed_ops.load_fill_feed(raw_feed)
+    checked = written(feed_ops.checked_feed(raw_feed), "checked-feed")
+    quarantine_batch(fill_store.spark, checked, quarantine_root, feed_batch_id(raw_feed))
+    valid = feed_ops.valid_messages(checked)
     merged = feed_ops.merge_corrections(fill_store.read(), valid)
     fill_store.replace(merged)
     return fill_store.read()
@@ -124,14 +130,17 @@ def feed_batch_id(raw_feed: DataFrame) -> str:
     return f"feed-{count}-{int(total or 0) % 2**64:016x}"
 
 
-def quarantine_batch(spark: SparkSession, raw_feed: DataFrame, quarantine_root: str, batch_id: str | None = None) -> str:
-    """Write a feed's invalid messages with reasons, once per batch."""
-    batch_id = check_partition_value(batch_id or feed_batch_id(raw_feed))
+def quarantine_path(quarantine_root: str, batch_id: str) -> str:
+    return f"{quarantine_root.rstrip('/')}/batch_id={check_partition_value(batch_id)}"
+
+
+def quarantine_batch(spark: SparkSession, checked: DataFrame, quarantine_root: str, batch_id: str) -> str:
+    """Write the invalid ones of a feed's checked messages with reasons, once per batch."""
     root = quarantine_root.rstrip("/")
-    target = f"{root}/batch_id={batch_id}"
+    target = quarantine_path(root, batch_id)
     if not files.exists(spark, target):
         staging = f"{root}/_staging/{batch_id}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
-        feed_ops.fill_feed_quarantine(raw_feed).write.mode("errorifexists").parquet(staging)
+        feed_ops.invalid_messages(checked).write.mode("errorifexists").parquet(staging)
         if not files.rename(spark, staging, target):
             files.remove_own(spark, staging)
     return target

@@ -87,8 +87,13 @@ def checked_feed(feed: DataFrame) -> DataFrame:
 
 def load_fill_feed(feed: DataFrame) -> DataFrame:
     """Valid messages typed as fills, one row per msg_seq."""
+    return valid_messages(checked_feed(feed))
+
+
+def valid_messages(checked: DataFrame) -> DataFrame:
+    """The valid ones of checked messages, typed as fills."""
     return (
-        checked_feed(feed)
+        checked
         .where(F.size("reasons") == 0)
         .select(
             "msg_seq",
@@ -107,8 +112,13 @@ def load_fill_feed(feed: DataFrame) -> DataFrame:
 
 def fill_feed_quarantine(feed: DataFrame) -> DataFrame:
     """Invalid messages with their raw text and the reasons they fail."""
+    return invalid_messages(checked_feed(feed))
+
+
+def invalid_messages(checked: DataFrame) -> DataFrame:
+    """The invalid ones of checked messages, as they came, with their reasons."""
     return (
-        checked_feed(feed)
+        checked
         .where(F.size("reasons") > 0)
         .select(
             "msg_seq",

@@ -70,3 +70,14 @@ def demo_orders_and_fills(spark):
         ("TRD_9904", "ORD_9904", "ACC_1003", "MSFT", "BUY", 100, 550.00, 721),
     ]
     return orders(spark, order_rows), fills(spark, fill_rows)
+
+
+def counted(df, seen):
+    """``df``, adding up in ``seen`` how many rows are worked out."""
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)

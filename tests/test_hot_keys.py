@@ -14,7 +14,7 @@ from decimal import Decimal
 
 import pytest
 
-from builders import fills, orders
+from builders import counted, fills, orders
 from fillwatch.operators import pricing, reconcile, wash
 from fillwatch.operators.ordering import with_global_position
 from pyspark.sql import functions as F
@@ -116,6 +116,13 @@ def test_numbering_where_a_third_of_rows_share_one_sort_key(skewed):
     assert sorted(r["id"] for r in got) == list(range(3000))
 
 
+def test_numbering_works_out_its_input_once(skewed):
+    seen = skewed.sparkContext.accumulator(0)
+    numbered = with_global_position(counted(skewed.range(0, 500, 1, 4), seen), [F.col("id").desc()], "n")
+    assert [r.n for r in numbered.orderBy(F.col("id").desc()).collect()] == list(range(1, 501))
+    assert seen.value == 500
+
+
 def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
 

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from builders import counted
 from pyspark.sql import functions as F
 
 from fillwatch.operators import ledger_views, pricing
@@ -37,6 +38,16 @@ def test_two_feeds_with_one_highest_number_both_land(spark, tmp_path):
     assert len([n for n in files.list_names(spark, str(tmp_path / "bad")) if n.startswith("batch_id=")]) == 2
 
 
+def test_a_feed_is_checked_once_for_quarantine_and_trades(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame([message(1, "T1"), message(2, "T2"), message(3, "T3", "x")], FEED_SCHEMA)
+    store = runs.FillStore.seeded(spark, str(tmp_path / "fills"), spark.createDataFrame([], FILL_SCHEMA))
+    added = runs.land_fill_feed(store, counted(rows, seen), str(tmp_path / "bad"), "b1")
+    assert sorted(r.trade_id for r in added.collect()) == ["T1", "T2"]
+    assert [r.trade_id for r in spark.read.parquet(str(tmp_path / "bad" / "batch_id=b1")).collect()] == ["T3"]
+    assert seen.value == 3
+
+
 def test_merging_a_batch_again_later_changes_nothing(spark, tmp_path):
     state = runs.ReconciliationState(spark, str(tmp_path / "state"))
     state.build(spark.createDataFrame([order(), order("O2")], ORDER_SCHEMA), spark.createDataFrame([fill("T1")], FILL_SCHEMA))
