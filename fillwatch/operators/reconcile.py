committed_trade_store: find the distinct fills once

Symptom: Judging 1.9 million fills (0.05 GB of Parquet) shuffled 662 MB.
Evidence: The distinct fills were worked out four times, each time with a shuffle of whole rows, and the wash-trade windows shuffled them again.
Fix: Repeated fills are dropped where the wash-trade windows gather and sort them anyway. The result is stored, and duplicate trade ids, order totals and the final joins read it from there.
Effect: at 1 GB of input CPU 1233 -> 973 s, shuffle 7.39 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.09 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 705 MB; at 6 GB of input CPU 5402 -> 4369 s, shuffle 45.42 -> 24.12 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 13.10 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 487 MB; with hot keys, at 1 GB of input CPU 1236 -> 1054 s, shuffle 7.38 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.12 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -31,15 +31,16 @@ def distinct_orders(orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     return orders.select(*ORDER_KEY, *extra).distinct()
 
 
-def fill_totals(fills: DataFrame) -> DataFrame:
+def fill_totals(fills: DataFrame, repeated: bool = True) -> DataFrame:
     """Per order_id: summed quantity and number of distinct fills with a quantity.
 
     Exact repeated fill rows count once; rows that only share a trade_id count
     separately.  Fills without an order_id match nothing and are dropped here.
+    Fills that are known not to be ``repeated`` are summed as they come.
     """
+    known = fills.where(F.col("order_id").isNotNull())
     return (
-        fills.where(F.col("order_id").isNotNull())
-        .distinct()
+        (known.distinct() if repeated else known)
         .groupBy("order_id")
         .agg(
             F.sum("executed_quantity").alias("_sum"),

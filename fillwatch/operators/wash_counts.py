@@ -40,11 +40,19 @@ def _in_buckets(legs: DataFrame, reach_us: int) -> DataFrame:
     return legs.withColumn("bucket", F.explode(needed)).withColumn("home", F.col("bucket") == bucket(F.col("us")))
 
 
-def partner_counts(legs: DataFrame, **ranges: tuple[int, int]) -> DataFrame:
+def _without_repeats(copies: DataFrame) -> DataFrame:
+    """One of each set of equal rows, found in the time order that the counts need anyway, so nothing is held twice."""
+    keys = [*_BUCKET, "us"]
+    equal = Window.partitionBy(*keys, *[c for c in copies.columns if c not in keys]).orderBy("us")
+    return copies.withColumn("copy", F.row_number().over(equal)).where("copy = 1").drop("copy")
+
+
+def partner_counts(legs: DataFrame, repeated: bool = False, **ranges: tuple[int, int]) -> DataFrame:
     """``legs`` and, per named range, how many legs of the other side and another trade lie in it.
 
     A range ``(low, high)`` covers execution times from ``low`` to ``high``
-    microseconds after the leg's own, both included.
+    microseconds after the leg's own, both included.  Where legs may be
+    ``repeated``, they are de-duplicated where the buckets gather them.
     """
     near = Window.partitionBy(*_BUCKET).orderBy("us")
     same_trade = Window.partitionBy(*_BUCKET, "trade_id").orderBy("us")
@@ -56,6 +64,8 @@ def partner_counts(legs: DataFrame, **ranges: tuple[int, int]) -> DataFrame:
         return F.when(_is_buy(), until(high, ~_is_buy()) - until(low - 1, ~_is_buy())).otherwise(until(high, _is_buy()) - until(low - 1, _is_buy()))
 
     copies = _in_buckets(legs, max(abs(bound) for bounds in ranges.values() for bound in bounds))
+    if repeated:
+        copies = _without_repeats(copies.repartition(*_BUCKET))
     counted = copies.select("*", *[(others(near, *r) - others(same_trade, *r)).alias(name) for name, r in ranges.items()])
     return counted.where("home").select(*legs.columns, *ranges)
 

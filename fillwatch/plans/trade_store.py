@@ -27,13 +27,14 @@ from fillwatch.schemas import (
     VOLUME_DRIFT_MISMATCH,
     WASH_TRADE_DETECTED,
 )
+from fillwatch.session import written
 
 COMMITTED, HELD = "committed", "held"
 STORE_SCHEMA = T.StructType([*FILL_SCHEMA.fields, T.StructField("held_for", T.ArrayType(T.StringType())), T.StructField("outcome", T.StringType())])
 
 
 def _order_findings(orders: DataFrame, fills: DataFrame) -> DataFrame:
-    """One row per known order_id: its reconciliation breaks and the extremes of its positive limits.
+    """One row per known order_id: its reconciliation breaks by distinct ``fills`` and the extremes of its positive limits.
 
     A fill that is off-market against any of an order's limits is so against
     the lowest or the highest, so two limits stand for all.
@@ -46,7 +47,7 @@ def _order_findings(orders: DataFrame, fills: DataFrame) -> DataFrame:
         F.max(positive).alias("_high_limit"),
     )
     total = F.coalesce("_sum", F.lit(0))
-    return booked.join(reconcile.fill_totals(fills), "order_id", "left").select(
+    return booked.join(reconcile.fill_totals(fills, repeated=False), "order_id", "left").select(
         "order_id",
         F.lit(True).alias("_known"),
         (total == 0).alias("_dropped"),
@@ -57,7 +58,7 @@ def _order_findings(orders: DataFrame, fills: DataFrame) -> DataFrame:
 
 
 def _with_wash_partners(fills: DataFrame, window_seconds: float) -> DataFrame:
-    """``fills`` with ``_partners``, the number of opposite fills each pairs with as a wash trade."""
+    """Distinct ``fills`` with ``_partners``, the number of opposite fills each pairs with as a wash trade."""
     width = window_micros(window_seconds)
     keys = ("trade_id", "account_id", "symbol", "execution_timestamp")
     can_pair = F.col("side").isin(*SIDES)
@@ -65,8 +66,8 @@ def _with_wash_partners(fills: DataFrame, window_seconds: float) -> DataFrame:
         can_pair = can_pair & F.col(key).isNotNull()
     can_pair = F.coalesce(can_pair, F.lit(False))
     legs = fills.where(can_pair).withColumn("us", F.unix_micros("execution_timestamp"))
-    others = fills.where(~can_pair).withColumn("_partners", F.lit(0).cast("bigint"))
-    return partner_counts(legs, _partners=(-width, width)).drop("us").unionByName(others)
+    others = fills.where(~can_pair).distinct().withColumn("_partners", F.lit(0).cast("bigint"))
+    return partner_counts(legs, repeated=True, _partners=(-width, width)).drop("us").unionByName(others)
 
 
 def judged_trades(orders: DataFrame, fills: DataFrame, window_seconds: float = 10.0, threshold: float = 0.10) -> DataFrame:
@@ -74,16 +75,13 @@ def judged_trades(orders: DataFrame, fills: DataFrame, window_seconds: float = 1
 
     An empty list means that it may be committed.  Reasons are validation
     faults (missing_value, invalid_side, duplicate_trade_id, orphan_fill), then
-    the incident types that concern the fill, each at most once.
+    the incident types that concern the fill, each at most once.  The distinct
+    fills are stored first, as several checks read them.
     """
     pricing.threshold_literal(threshold)
-    rows = fills.select(*FILL_COLUMNS).distinct()
+    rows = written(_with_wash_partners(fills.select(*FILL_COLUMNS), window_seconds), "distinct-fills")
     repeated = rows.groupBy("trade_id").count().where("count > 1 and trade_id is not null").select("trade_id", F.lit(True).alias("_repeated"))
-    judged = (
-        _with_wash_partners(rows, window_seconds)
-        .join(repeated, "trade_id", "left")
-        .join(_order_findings(orders, fills), "order_id", "left")
-    )
+    judged = rows.join(repeated, "trade_id", "left").join(_order_findings(orders, rows), "order_id", "left")
     missing = F.lit(False)
     for column in FILL_REQUIRED:
         missing = missing | F.col(column).isNull()

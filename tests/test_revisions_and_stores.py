@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from builders import demo_orders_and_fills, feed, fills, orders
+from builders import counted, demo_orders_and_fills, feed, fills, orders
 from conftest import rows_of_spark
 from fillwatch.plans import jobs, revisions, seals, trade_store
 from fillwatch.schemas import FEED_SCHEMA, INCIDENT_COLUMNS
@@ -65,6 +65,31 @@ def test_trade_store_holds_every_trade_once_after_a_stop(spark, tmp_path, monkey
         assert store.committed().count() == 10
 
 
+def test_trades_are_judged_from_few_reads_whatever_repeats_or_is_missing(spark):
+    order_rows = orders(spark, [("o1", "A", "S", "BUY", 5, 10, 0), ("o2", "A", "S", "SELL", 5, 10, 0), ("o3", "B", "S", "BUY", 2, 10, 0)])
+    rows = [
+        ("t1", "o1", "A", "S", "BUY", 5, 10, 1),
+        ("t2", "o2", "A", "S", "SELL", 5, 10, 11),
+        ("t3", "o3", "B", "S", "BUY", 1, 10, 1),
+        ("t3", "o3", "B", "S", "BUY", 1, 10, 2),
+        (None, None, "B", "S", "SELL", 1, 10, 3),
+        ("t4", "o9", None, "S", None, 1, 10, 3),
+        ("t5", None, "C", "S", "BUY", 1, 10, None),
+    ]
+    seen = spark.sparkContext.accumulator(0)
+    judged = trade_store.judged_trades(order_rows, counted(fills(spark, rows * 3), seen)).collect()
+    assert sorted((r.trade_id or "", *r.held_for) for r in judged) == [
+        ("", "missing_value"),
+        ("t1", "WASH_TRADE_DETECTED"),
+        ("t2", "WASH_TRADE_DETECTED"),
+        ("t3", "duplicate_trade_id"),
+        ("t3", "duplicate_trade_id"),
+        ("t4", "missing_value", "orphan_fill"),
+        ("t5", "missing_value"),
+    ]
+    assert seen.value <= 2 * len(rows * 3)
+
+
 def test_seals_prove_changes(spark, sf0001, tmp_path):
     ledger = load_audit_ledger(spark, sf0001)
     runs = sorted(r.run_id for r in ledger.select("run_id").distinct().collect())
