@@ -126,23 +126,24 @@ ROW_CHECKS = ("missing_required", "invalid_side")
 def row_findings(df: DataFrame, table: str, key: str, required: list[str]) -> DataFrame:
     """Missing required values and invalid sides of every row, from one scan.
 
-    Each row yields an array of (check_name, detail) findings that is empty
-    for clean rows, so both row-level checks share one read of the table and
-    one de-duplicating aggregate.
+    Clean rows, which are most, are dropped by plain comparisons first.  Each
+    other row yields its (check_name, detail) findings, so both row-level checks
+    share one read of the table and one de-duplicating aggregate.
     """
 
     def finding(check: str, detail: Column) -> Column:
         return F.struct(F.lit(check).alias("check_name"), detail.alias("detail"))
 
-    checks = [F.when(F.col(c).isNull(), finding("missing_required", F.lit(c))) for c in required]
-    checks.append(
-        F.when(F.col("side").isNotNull() & ~F.col("side").isin(*SIDES), finding("invalid_side", F.col("side")))
-    )
-    found = F.array_compact(F.array(*checks))
+    faults = [(F.col(c).isNull(), finding("missing_required", F.lit(c))) for c in required]
+    faults.append((F.col("side").isNotNull() & ~F.col("side").isin(*SIDES), finding("invalid_side", F.col("side"))))
+    faulty = F.lit(False)
+    for test, _ in faults:
+        faulty = faulty | test
+    found = F.array(*[F.when(test, details) for test, details in faults])
     return (
-        df.select(F.col(key).alias("record_id"), found.alias("_found"))
-        .where(F.size("_found") > 0)
-        .select(F.lit(table).alias("table_name"), "record_id", F.explode("_found").alias("_f"))
+        df.where(faulty)
+        .select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"), F.explode(found).alias("_f"))
+        .where(F.col("_f").isNotNull())
         .select("table_name", "record_id", "_f.check_name", "_f.detail")
         .distinct()
     )

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 from builders import at, feed, fills, orders
 from fillwatch.operators import validate
+from fillwatch.schemas import FILL_REQUIRED
 from fillwatch.sources import feed as feed_ops
+from fillwatch.sources.tables import load_fills
 
 
 def test_validation_checks_find_planted_faults(spark):
@@ -57,6 +59,21 @@ def test_validation_checks_find_planted_faults(spark):
     assert findings == expected
 
 
+def test_row_checks_drop_clean_rows_in_the_scan(spark, sf0001):
+    odd = [("T1", "O1", "A", "S", "BUY", 1, 1, 0), ("T2", "O1", "", "S", None, 1, 1, 0), (None, None, "A", "S", "", 1, 1, 0), ("T3", "O1", "A", "S", "buy", 1, 1, None)]
+    found = validate.row_findings(fills(spark, odd * 2), "fills", "trade_id", FILL_REQUIRED).collect()
+    assert sorted((r.record_id or "", r.check_name, r.detail) for r in found) == [
+        ("", "invalid_side", ""),
+        ("", "missing_required", "order_id"),
+        ("", "missing_required", "trade_id"),
+        ("T3", "invalid_side", "buy"),
+        ("T3", "missing_required", "execution_timestamp"),
+    ]
+    stored = validate.row_findings(load_fills(spark, sf0001), "fills", "trade_id", FILL_REQUIRED)
+    pushed = stored._jdf.queryExecution().executedPlan().toString().partition("PushedFilters: ")[2]
+    assert "IsNull(trade_id)" in pushed
+
+
 def test_feed_messages_are_typed_or_quarantined_with_reasons(spark):
     # Made-up gateway messages, several deliberately malformed.
     raw = feed(
